@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import numpy as np
+
 import duckdb
 import pandas as pd
 
@@ -22,8 +25,16 @@ def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -42,7 +53,7 @@ def _norm(v):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(pd.Timestamp(v) if hasattr(v, "year") and not isinstance(v, pd.Timestamp) and hasattr(v, "hour") else v) for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
 
 
