@@ -25,7 +25,7 @@ def width_micros(width: str | timedelta) -> int:
         return int(width / timedelta(microseconds=1))
     number, unit = width.split()
     unit = unit.rstrip("s").lower()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
+    seconds = {"microsecond": 1e-6, "millisecond": 1e-3, "second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
     return int(float(number) * seconds * 1_000_000)
 
 

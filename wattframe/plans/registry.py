@@ -103,8 +103,10 @@ def registry_timestamp(c: Column) -> Column:
 
 
 def coerce_by_name(df: DataFrame, pattern: str = DATE_COLUMNS_PATTERN) -> DataFrame:
-    """Cast every column whose name contains ``pattern`` to a timestamp."""
-    return df.select(*[registry_timestamp(F.col(c)).alias(c) if pattern in c else F.col(c) for c in df.columns])
+    """Cast every column whose name contains ``pattern`` (in any case) to a timestamp."""
+    return df.select(
+        *[registry_timestamp(F.col(c)).alias(c) if pattern.lower() in c.lower() else F.col(c) for c in df.columns]
+    )
 
 
 def registry_rows(spark: SparkSession, source_dir: str) -> DataFrame:

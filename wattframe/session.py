@@ -72,16 +72,20 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+# Version of the stored table layout; a new layout is written beside an old one.
+STORE_LAYOUT = "v1"
+
+
 def dataset_store_root(spark: SparkSession, source_dir: str, dataset: str = "raw") -> str:
     """Folder that holds the tables loaded from one source folder.
 
     Each source folder gets its own namespace so loads of different inputs never
-    merge into one table.
+    merge into one table. ``wattframe.store.dir`` overrides the shared folder.
     """
     base = os.path.basename(source_dir.rstrip("/")) or "root"
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
     warehouse = spark.conf.get("wattframe.store.dir", None) or shared_dir(spark)
-    return f"{warehouse}/wattframe/{dataset}/{base}-{tag}"
+    return f"{warehouse}/wattframe-{STORE_LAYOUT}/{dataset}/{base}-{tag}"
 
 
 def checkpoint_location(spark: SparkSession, name: str, source_dir: str) -> str:

@@ -200,14 +200,18 @@ def _widen(a: T.DataType, b: T.DataType) -> T.DataType:
         return _WIDER[max(_WIDER.index(a), _WIDER.index(b))]
     if {type(a), type(b)} <= {T.TimestampType, T.TimestampNTZType, T.DateType}:
         return T.TimestampType() if T.TimestampType() in (a, b) else T.TimestampNTZType()
-    return T.StringType()
+    atomic = (T.StringType, T.BooleanType, *(type(t) for t in _WIDER))
+    if isinstance(a, atomic) and isinstance(b, atomic):
+        return T.StringType()
+    raise TypeError(f"cannot combine column types {a.simpleString()} and {b.simpleString()}")
 
 
 def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     """Bag union aligned on names; missing columns are null, types are widened.
 
-    Numbers widen to the larger numeric type, times to a timestamp, anything
-    else to text, so an int and a double column combine without error.
+    Numbers widen to the larger numeric type, times to a timestamp, other
+    scalars to text, so an int and a double column combine without error.
+    Nested types must already agree.
     """
     dfs = list(dfs)
     types: dict[str, T.DataType] = {}
