@@ -45,14 +45,14 @@ def previous_row(
     tails = tails.withColumn(
         "_before", F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_piece"))
     ).drop("_tail")
-    joined = staged.join(tails, [*keys, "_piece"], "left")
-    first = F.col(f"{prefix}{time}").isNull()
+    joined = staged.join(tails, [*keys, "_piece"], "left").withColumn("_first", F.col(f"{prefix}{time}").isNull())
+    first = F.col("_first")
     out = joined.withColumn(f"{prefix}{time}", F.when(first, F.col("_before.t")).otherwise(F.col(f"{prefix}{time}")))
     for i, c in enumerate(cols):
         out = out.withColumn(
             f"{prefix}{c}", F.when(first, F.col(f"_before.c{i}")).otherwise(F.col(f"{prefix}{c}"))
         )
-    return out.drop("_piece", "_before")
+    return out.drop("_piece", "_before", "_first")
 
 
 def deaccumulate(

@@ -133,3 +133,19 @@ def weather_coverage_hull(spark: SparkSession, source_dir: str, ratio: float = 0
         F.round("latitude", 2).alias("y"),
     ).distinct()
     return coverage_hull(points, ["dataset"], ratio=ratio)
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+LOAD_REANALYSIS_WEATHER_SQL = """
+WITH snapped AS (
+  SELECT DISTINCT time, round_even(latitude, 2) AS latitude, round_even(longitude, 2) AS longitude,
+         t2m, u10, v10, tp, ssr
+  FROM weather_cells
+), ordered AS (
+  SELECT *, ssr - lag(ssr) OVER (PARTITION BY latitude, longitude ORDER BY time) AS diff FROM snapped
+)
+SELECT time, latitude, longitude, t2m AS temp_air,
+       CASE WHEN hour(time) = 0 OR diff IS NULL OR diff < 0 THEN 0 ELSE diff END AS ghi,
+       v10 AS wind_meridional, u10 AS wind_zonal, sqrt(u10 * u10 + v10 * v10) AS wind_speed, tp AS precipitation
+FROM ordered
+"""

@@ -80,11 +80,11 @@ def dataset_store_root(spark: SparkSession, source_dir: str, dataset: str = "raw
     """Folder that holds the tables loaded from one source folder.
 
     Each source folder gets its own namespace so loads of different inputs never
-    merge into one table. ``wattframe.store.dir`` overrides the shared folder.
+    merge into one table. ``spark.wattframe.store.dir`` overrides the shared folder.
     """
     base = os.path.basename(source_dir.rstrip("/")) or "root"
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
-    warehouse = spark.conf.get("wattframe.store.dir", None) or shared_dir(spark)
+    warehouse = spark.conf.get("spark.wattframe.store.dir", None) or shared_dir(spark)
     return f"{warehouse}/wattframe-{STORE_LAYOUT}/{dataset}/{base}-{tag}"
 
 
