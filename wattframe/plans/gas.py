@@ -51,9 +51,19 @@ def normalize_flows(raw: DataFrame) -> DataFrame:
     return df.withColumn("directionkey", F.lower("directionkey")).select(*FLOW_COLUMNS)
 
 
-def flow_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Newest version of every flow record."""
-    return keep_best(normalize_flows(read_table(spark, source_dir, "gas_flows")), FLOW_KEYS, version_order())
+def flow_rows(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Newest version of every flow record.
+
+    With ``columns``, only the key, version and value columns plus those are
+    read: ties beyond (version time, value) then yield identical output rows, so
+    the narrower projection gives the same answer and a smaller scan.
+    """
+    rows = normalize_flows(read_table(spark, source_dir, "gas_flows"))
+    if columns is None:
+        return keep_best(rows, FLOW_KEYS, version_order())
+    keep = list(dict.fromkeys([*FLOW_KEYS, "lastupdatedatetime", "value", *columns]))
+    order = version_order()[:2] + [F.col(c).desc_nulls_last() for c in keep if c not in (*FLOW_KEYS, "lastupdatedatetime", "value")]
+    return keep_best(rows.select(*keep), FLOW_KEYS, order)
 
 
 def load_gas_transparency(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -84,7 +94,7 @@ def _in_range(df: DataFrame, start: str = RANGE_START, end: str = RANGE_END) ->
 
 def gas_entry_flow(spark: SparkSession, source_dir: str, width: str = "1 day") -> DataFrame:
     """Entry flow into German operators as mean hourly power per bucket."""
-    rows = _in_range(flow_rows(spark, source_dir)).filter(
+    rows = _in_range(flow_rows(spark, source_dir, ())).filter(
         (F.col("indicator") == "Physical Flow")
         & F.col("operatorkey").startswith("DE")
         & (F.col("directionkey") == "entry")
@@ -97,7 +107,7 @@ def gas_entry_flow(spark: SparkSession, source_dir: str, width: str = "1 day") -
 
 def firm_capacity(spark: SparkSession, source_dir: str, width: str = "1 day") -> DataFrame:
     """Firm technical capacity summed per operator label and bucket."""
-    rows = _in_range(flow_rows(spark, source_dir)).filter(F.col("indicator") == "Firm Technical")
+    rows = _in_range(flow_rows(spark, source_dir, ("operatorlabel",))).filter(F.col("indicator") == "Firm Technical")
     return rows.groupBy(
         time_bucket("periodfrom", width, zoned=True).alias("time"), F.col("operatorlabel").alias("metric")
     ).agg(F.sum("value").alias("firm_capacity"))
@@ -109,7 +119,7 @@ def point_flow_vs_allocation(spark: SparkSession, source_dir: str, width: str =
     One aggregation computes both statistics per indicator; each output row
     takes the one its indicator calls for.
     """
-    rows = _in_range(flow_rows(spark, source_dir)).filter(F.col("indicator").isin("Physical Flow", "Allocation"))
+    rows = _in_range(flow_rows(spark, source_dir, ("pointlabel",))).filter(F.col("indicator").isin("Physical Flow", "Allocation"))
     grouped = rows.groupBy(
         "pointlabel", time_bucket("periodfrom", width, zoned=True).alias("time"), "indicator", "directionkey"
     ).agg(F.sum("value").alias("total"), F.avg("value").alias("mean"))
@@ -124,7 +134,7 @@ def point_flow_vs_allocation(spark: SparkSession, source_dir: str, width: str =
 
 def operator_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw hourly flow and allocation rows of every operator, ordered by operator and time."""
-    rows = _in_range(flow_rows(spark, source_dir)).filter(F.col("indicator").isin("Physical Flow", "Allocation"))
+    rows = _in_range(flow_rows(spark, source_dir, ())).filter(F.col("indicator").isin("Physical Flow", "Allocation"))
     return rows.select(
         "operatorkey",
         F.col("periodfrom").alias("time"),
@@ -148,7 +158,7 @@ def network_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def operator_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily entry, exit and net physical flow per operator (UTC days)."""
-    rows = flow_rows(spark, source_dir).filter(F.col("indicator") == "Physical Flow")
+    rows = flow_rows(spark, source_dir, ()).filter(F.col("indicator") == "Physical Flow")
     value = F.col("value")
     grouped = rows.groupBy("operatorkey", F.to_date("periodfrom").alias("day")).agg(
         F.coalesce(F.sum(F.when(F.col("directionkey") == "entry", value)), F.lit(0.0)).alias("entry_kwh"),
