@@ -92,3 +92,24 @@ def test_month_layout_sorted_within_files(spark, sf001, scratch_dir):
     for r in rows:
         by_file.setdefault(r._file, []).append((r.meter_id, r.ts))
     assert all(v == sorted(v) for v in by_file.values())
+
+
+def test_partitioned_merge_rewrites_only_touched_months(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    order = [F.col("v").desc()]
+    schema = "k string, month date, v int"
+    first = spark.createDataFrame(
+        [("a", dt.date(2024, 1, 1), 1), ("b", dt.date(2024, 2, 1), 1), ("c", dt.date(2024, 3, 1), 1)], schema
+    )
+    store.merge(first, "t", ["k"], order, partition_by=["month"])
+    before = store._manifest(store.current_path("t"))["partitions"]
+    second = spark.createDataFrame([("b", dt.date(2024, 2, 1), 7), ("d", dt.date(2024, 2, 1), 2)], schema)
+    store.merge(second, "t", ["k"], order, partition_by=["month"])
+    after = store._manifest(store.current_path("t"))["partitions"]
+    assert after["2024-01-01"] == before["2024-01-01"] and after["2024-03-01"] == before["2024-03-01"]
+    assert after["2024-02-01"] != before["2024-02-01"]
+    assert sorted(map(tuple, store.read("t").select("k", "v").collect())) == [("a", 1), ("b", 7), ("c", 1), ("d", 2)]
+    feb = store.read("t", partitions=[dt.date(2024, 2, 1)])
+    assert sorted(r.k for r in feb.collect()) == ["b", "d"]
+    store.merge(second, "t", ["k"], order, partition_by=["month"])
+    assert sorted(map(tuple, store.read("t").select("k", "v").collect())) == [("a", 1), ("b", 7), ("c", 1), ("d", 2)]

@@ -70,15 +70,18 @@ def load_gas_transparency(spark: SparkSession, source_dir: str, store: TableStor
     """Merge the records into physical_flow, allocation and firm_technical.
 
     Each table is merged by key with the same version rule, so a repeated load
-    changes nothing and a newer version replaces the stored one. Returns the
-    union of the three stored tables.
+    changes nothing and a newer version replaces the stored one. Tables are
+    partitioned by month of ``periodfrom``; a load rewrites only the months it
+    brings rows for. Returns the union of the three stored tables.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "gas"))
-    batch = normalize_flows(read_table(spark, source_dir, "gas_flows"))
+    batch = normalize_flows(read_table(spark, source_dir, "gas_flows")).withColumn(
+        "month", F.trunc(F.to_date("periodfrom"), "month")
+    )
     parts = []
     for indicator, table in INDICATOR_TABLES.items():
         rows = batch.filter(F.col("indicator") == indicator)
-        store.merge(rows, table, FLOW_KEYS, version_order())
+        store.merge(rows, table, FLOW_KEYS, version_order(), partition_by=["month"], sort_within=["operatorkey", "pointkey", "periodfrom"])
         parts.append(store.read(table).select(*FLOW_COLUMNS))
     out = parts[0]
     for p in parts[1:]:

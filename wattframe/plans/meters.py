@@ -54,6 +54,15 @@ def winner_order() -> list[Column]:
     ]
 
 
+# Stored consumption is partitioned by month of ts: a merge rewrites only the
+# months its batch touches, and each month's rows are ordered by meter and time.
+CONSUMPTION_LAYOUT = {"partition_by": ["month"], "sort_within": ["meter_id", "ts"]}
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.trunc("ts", "month"))
+
+
 def consumption_rows(readings: DataFrame) -> DataFrame:
     """One reading per (meter_id, ts), the winner among its candidates."""
     return keep_best(parse_readings(readings), CONSUMPTION_KEYS, winner_order()).select(*CONSUMPTION_COLUMNS)
@@ -71,8 +80,8 @@ def load_smart_meters(spark: SparkSession, source_dir: str, store: TableStore |
     leaves the table unchanged.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "meters"))
-    batch = parse_readings(read_table(spark, source_dir, "meter_readings"))
-    store.merge(batch, "consumption", CONSUMPTION_KEYS, winner_order())
+    batch = with_month(parse_readings(read_table(spark, source_dir, "meter_readings")))
+    store.merge(batch, "consumption", CONSUMPTION_KEYS, winner_order(), **CONSUMPTION_LAYOUT)
     return store.read("consumption").select(*CONSUMPTION_COLUMNS)
 
 

@@ -6,10 +6,16 @@ once Spark's ``_SUCCESS`` marker is there, so a table that is being read is neve
 overwritten in place and a failed write leaves the previous snapshot current.
 Appends add files to the current snapshot. Nothing is ever deleted: old
 snapshots stay until an operator removes them.
+
+A table merged by key with a partition column keeps its partitions in run
+folders ``data/run=NNNNNN/_part=<value>`` and each snapshot is a small manifest
+naming the current folder of every partition. A merge rewrites only the
+partitions its batch touches; every other partition is carried over by name.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 VERSION_PREFIX = "version="
+MANIFEST = "_partitions.json"
+PART_COLUMN = "_part"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -84,15 +93,48 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
-    def read(self, table: str, merge_schema: bool = True) -> DataFrame:
+    def read(self, table: str, merge_schema: bool = True, partitions=None) -> DataFrame:
+        """Current snapshot; ``partitions`` limits a manifest table to those partition values."""
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no committed snapshot under {self.root}")
-        return (
-            self.spark.read.option("mergeSchema", str(merge_schema).lower())
-            .option("basePath", path)
-            .parquet(path)
-        )
+        manifest = self._manifest(path)
+        reader = self.spark.read.option("mergeSchema", str(merge_schema).lower())
+        if manifest is None:
+            return reader.option("basePath", path).parquet(path)
+        schema = T.StructType.fromJson(json.loads(manifest["schema"]))
+        wanted = manifest["partitions"]
+        if partitions is not None:
+            keys = {_partition_key(v) for v in partitions}
+            wanted = {k: v for k, v in wanted.items() if k in keys}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return reader.schema(schema).parquet(*wanted.values())
+
+    def _manifest(self, snapshot: str) -> dict | None:
+        fs, _, jvm = self._fs(snapshot)
+        mpath = jvm.org.apache.hadoop.fs.Path(snapshot, MANIFEST)
+        if not fs.exists(mpath):
+            return None
+        stream = fs.open(mpath)
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _write_manifest(self, snapshot: str, manifest: dict) -> None:
+        fs, _, jvm = self._fs(snapshot)
+        Path = jvm.org.apache.hadoop.fs.Path
+        fs.mkdirs(Path(snapshot))
+        out = fs.create(Path(snapshot, MANIFEST), False)
+        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+        out.close()
+        fs.create(Path(snapshot, "_SUCCESS"), False).close()
+
+    def partition_values(self, table: str) -> list[str]:
+        path = self.current_path(table)
+        manifest = self._manifest(path) if path else None
+        return sorted(manifest["partitions"]) if manifest else []
 
     def is_empty(self, table: str) -> bool:
         return not self.exists(table) or self.read(table).isEmpty()
@@ -161,14 +203,61 @@ class TableStore:
         """Upsert by key: the stored row of a key is replaced only by a winning row.
 
         ``order`` ranks the candidates of a key, best first. Rows equal to the
-        stored ones change nothing, so repeated loads are idempotent.
+        stored ones change nothing, so repeated loads are idempotent. With one
+        ``partition_by`` column (a function of the key, such as its month), only
+        the partitions present in the batch are read, merged and rewritten.
         """
+        if partition_by:
+            return self._merge_partitions(batch, table, keys, order, partition_by[0], sort_within)
         if not self.exists(table):
             return self.replace(keep_best(batch, keys, order), table, partition_by, sort_within)
         stored = self.read(table).select(*batch.columns)
         merged = keep_best(stored.unionByName(batch), keys, order)
         return self.replace(merged, table, partition_by, sort_within)
 
+    def _merge_partitions(self, batch, table, keys, order, part, sort_within) -> str:
+        current = self.current_path(table)
+        manifest = self._manifest(current) if current else None
+        if current is not None and manifest is None:
+            raise ValueError(f"table {table!r} is not a partition-managed table")
+        partitions = dict(manifest["partitions"]) if manifest else {}
+        # The distinct partition values of the batch: a short list (months), not data.
+        touched = {_partition_key(r[0]) for r in batch.select(part).distinct().collect()}
+        if not touched:
+            return current or self._commit_partitions(table, batch.schema, partitions)
+        candidates = batch
+        stored_paths = [partitions[k] for k in touched if k in partitions]
+        if stored_paths:
+            stored = self.spark.read.schema(batch.schema).parquet(*stored_paths)
+            candidates = stored.select(*batch.columns).unionByName(batch)
+        merged = keep_best(candidates, keys, order).withColumn(PART_COLUMN, F.col(part))
+        run = self._next_run(table)
+        merged = merged.repartition(F.col(PART_COLUMN))
+        if sort_within:
+            merged = merged.sortWithinPartitions(PART_COLUMN, *sort_within)
+        merged.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(run)
+        fs, hpath, jvm = self._fs(run)
+        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PART_COLUMN}="):
+                partitions[unescape(name[len(PART_COLUMN) + 1:])] = f"{run}/{name}"
+        return self._commit_partitions(table, batch.schema, partitions)
+
+    def _next_run(self, table: str) -> str:
+        fs, _, jvm = self._fs(self.table_path(table))
+        base = jvm.org.apache.hadoop.fs.Path(self.table_path(table), "data")
+        number = 1
+        if fs.exists(base):
+            runs = [int(s.getPath().getName()[4:]) for s in fs.listStatus(base) if s.getPath().getName().startswith("run=")]
+            number = max(runs, default=0) + 1
+        return f"{self.table_path(table)}/data/run={number:06d}"
+
+    def _commit_partitions(self, table: str, schema: T.StructType, partitions: dict) -> str:
+        snapshot = self._next_path(table)
+        self._write_manifest(snapshot, {"schema": schema.json(), "partitions": partitions})
+        return snapshot
+
 
 def _write(df, path, mode, partition_by, sort_within, cluster_by) -> None:
     if partition_by:
@@ -184,6 +273,10 @@ def _write(df, path, mode, partition_by, sort_within, cluster_by) -> None:
     writer.parquet(path)
 
 
+def _partition_key(value) -> str:
+    return NULL_PARTITION if value is None else str(value)
+
+
 def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first under ``order`` (row_number over the key)."""
     w = Window.partitionBy(*keys).orderBy(*order)

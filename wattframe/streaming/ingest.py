@@ -36,16 +36,19 @@ def merge_stream(
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
     after_merge: Callable[[DataFrame, int], None] | None = None,
     name: str | None = None,
+    partition_by: Sequence[str] = (),
+    sort_within: Sequence[str] = (),
 ) -> StreamingQuery:
     """Merge every micro-batch into ``table`` by key; run until the available files are done.
 
     ``after_merge`` receives the prepared batch, e.g. to refresh aggregates of
-    the time buckets the batch touched.
+    the time buckets the batch touched. With ``partition_by`` each micro-batch
+    rewrites only the partitions it touches.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
-        store.merge(rows, table, keys, order)
+        store.merge(rows, table, keys, order, partition_by=partition_by, sort_within=sort_within)
         if after_merge is not None:
             after_merge(rows, batch_id)
 

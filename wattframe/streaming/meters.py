@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.plans.meters import CONSUMPTION_COLUMNS, CONSUMPTION_KEYS, parse_readings, winner_order
+from wattframe.plans.meters import (
+    CONSUMPTION_COLUMNS,
+    CONSUMPTION_KEYS,
+    CONSUMPTION_LAYOUT,
+    parse_readings,
+    winner_order,
+    with_month,
+)
 from wattframe.sinks.tables import TableStore
 from wattframe.streaming.ingest import file_stream, merge_stream
 
@@ -27,7 +34,10 @@ def ingest_meter_stream(
 ) -> DataFrame:
     """Merge landed reading files into ``consumption`` as they arrive; returns the table."""
     stream = file_stream(spark, landing_dir, READING_SCHEMA, max_files_per_trigger)
-    merge_stream(stream, store, "consumption", CONSUMPTION_KEYS, winner_order(), checkpoint, prepare=parse_readings)
+    merge_stream(
+        stream, store, "consumption", CONSUMPTION_KEYS, winner_order(), checkpoint,
+        prepare=lambda df: with_month(parse_readings(df)), **CONSUMPTION_LAYOUT,
+    )
     return store.read("consumption").select(*CONSUMPTION_COLUMNS)
 
 
@@ -38,9 +48,14 @@ def hourly_from(consumption: DataFrame) -> DataFrame:
 
 
 def refresh_hours(store: TableStore, batch: DataFrame) -> None:
-    """Recompute the hours a batch touched from ``consumption`` and swap them into ``hourly_load``."""
+    """Recompute the hours a batch touched from ``consumption`` and swap them into ``hourly_load``.
+
+    Only the consumption months the batch touched are read.
+    """
     touched = batch.select(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).distinct()
-    fresh = hourly_from(store.read("consumption").join(touched, F.date_trunc("hour", "ts") == touched.hour, "left_semi"))
+    months = [r[0] for r in batch.select("month").distinct().collect()]
+    stored = store.read("consumption", partitions=months)
+    fresh = hourly_from(stored.join(touched, F.date_trunc("hour", "ts") == touched.hour, "left_semi"))
     if store.exists("hourly_load"):
         kept = store.read("hourly_load").join(touched, "hour", "left_anti")
         fresh = kept.select(*HOURLY_COLUMNS).unionByName(fresh.select(*HOURLY_COLUMNS))
@@ -79,6 +94,7 @@ def hourly_load_stream(
     stream = file_stream(spark, landing_dir, READING_SCHEMA, max_files_per_trigger)
     merge_stream(
         stream, store, "consumption", CONSUMPTION_KEYS, winner_order(), f"{checkpoint_root}/merge",
-        prepare=parse_readings, after_merge=lambda rows, _: refresh_hours(store, rows),
+        prepare=lambda df: with_month(parse_readings(df)), after_merge=lambda rows, _: refresh_hours(store, rows),
+        **CONSUMPTION_LAYOUT,
     )
     return store.read("hourly_load").select(*HOURLY_COLUMNS)
