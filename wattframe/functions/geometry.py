@@ -8,6 +8,8 @@ so it runs inside generated code with no Python worker.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,3 +108,62 @@ def as_multipolygon(geometry_type: str, coordinates_json: str) -> Column:
             poly, lambda ring: F.transform(ring, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))
         ),
     )
+
+
+# Ellipsoid of ETRS89 (GRS 1980): semi-major axis in metres and flattening.
+GRS80 = (6378137.0, 1 / 298.257222101)
+UTM_SCALE = 0.9996
+UTM_FALSE_EASTING = 500000.0
+
+
+def utm_to_lonlat(x, y, zone: int = 32, ellipsoid: tuple[float, float] = GRS80) -> Column:
+    """Inverse transverse Mercator (UTM, northern hemisphere) as struct(lon, lat) in degrees.
+
+    The series expansion of the inverse projection (Snyder, Map Projections — A
+    Working Manual, 1987) written as column arithmetic, so reprojection runs in
+    generated code. Zone 32 with GRS80 is EPSG:25832.
+    """
+    a, f = ellipsoid
+    e2 = f * (2 - f)
+    ep2 = e2 / (1 - e2)
+    e1 = (1 - math.sqrt(1 - e2)) / (1 + math.sqrt(1 - e2))
+    lon0 = math.radians((zone - 1) * 6 - 180 + 3)
+    xc = (F.col(x) if isinstance(x, str) else x) - F.lit(UTM_FALSE_EASTING)
+    yc = F.col(y) if isinstance(y, str) else y
+    mu = (yc / UTM_SCALE) / F.lit(a * (1 - e2 / 4 - 3 * e2**2 / 64 - 5 * e2**3 / 256))
+    phi1 = (
+        mu
+        + F.lit(3 * e1 / 2 - 27 * e1**3 / 32) * F.sin(2 * mu)
+        + F.lit(21 * e1**2 / 16 - 55 * e1**4 / 32) * F.sin(4 * mu)
+        + F.lit(151 * e1**3 / 96) * F.sin(6 * mu)
+        + F.lit(1097 * e1**4 / 512) * F.sin(8 * mu)
+    )
+    sin1, cos1, tan1 = F.sin(phi1), F.cos(phi1), F.tan(phi1)
+    c1 = F.lit(ep2) * cos1 * cos1
+    t1 = tan1 * tan1
+    n1 = F.lit(a) / F.sqrt(1 - F.lit(e2) * sin1 * sin1)
+    r1 = F.lit(a * (1 - e2)) / F.pow(1 - F.lit(e2) * sin1 * sin1, 1.5)
+    d = xc / (n1 * UTM_SCALE)
+    lat = phi1 - (n1 * tan1 / r1) * (
+        d * d / 2
+        - (5 + 3 * t1 + 10 * c1 - 4 * c1 * c1 - 9 * ep2) * F.pow(d, 4) / 24
+        + (61 + 90 * t1 + 298 * c1 + 45 * t1 * t1 - 252 * ep2 - 3 * c1 * c1) * F.pow(d, 6) / 720
+    )
+    lon = F.lit(lon0) + (
+        d - (1 + 2 * t1 + c1) * F.pow(d, 3) / 6
+        + (5 - 2 * c1 + 28 * t1 - 3 * c1 * c1 + 8 * ep2 + 24 * t1 * t1) * F.pow(d, 5) / 120
+    ) / cos1
+    return F.struct(F.degrees(lon).alias("lon"), F.degrees(lat).alias("lat"))
+
+
+def reproject_geometry(geometry: str, zone: int = 32) -> Column:
+    """Every vertex of a nested geometry from UTM metres to (lon, lat) degrees."""
+    return F.transform(
+        F.col(geometry),
+        lambda poly: F.transform(
+            poly,
+            lambda ring: F.transform(
+                ring, lambda v: (lambda p: F.struct(p["lon"].alias("x"), p["lat"].alias("y")))(utm_to_lonlat(v["x"], v["y"], zone))
+            ),
+        ),
+    )

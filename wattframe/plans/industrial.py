@@ -28,7 +28,7 @@ def melt_timesteps(lines: DataFrame, start_local: str = PROFILE_START_LOCAL, zon
     the explode, which is cheap: it shuffles lines, not values.
     """
     data = lines.filter(F.col("line_no") > 0).withColumn("_fields", F.split("line", "\t"))
-    data = data.withColumn("id", F.col("_fields")[0].cast("long"))
+    data = data.withColumn("id", F.col("_fields")[0].try_cast("long"))
     data = keep_best(data, ["id"], [F.col("file_name").desc(), F.col("line_no").desc()])
     n_values = F.size("_fields") - 2  # field 0 is the id, the last field is empty
     values = F.slice("_fields", 2, n_values)

@@ -35,7 +35,7 @@ def postcode_rows(spark: SparkSession, source_dir: str, path: str = POSTCODE_FIL
     def clean(c):
         return F.trim(F.regexp_replace(c, "'", ""))
 
-    return fields.select(clean(F.col("f")[0]).alias("code"), clean(F.col("f")[1]).alias("nuts3"))
+    return fields.select(clean(F.try_element_at("f", F.lit(1))).alias("code"), clean(F.try_element_at("f", F.lit(2))).alias("nuts3"))
 
 
 def load_regions(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -333,3 +333,19 @@ def skip_loaded(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str])
     if stored is None:
         return batch
     return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def write_routed(store: TableStore, df: DataFrame, table: str, route: str) -> list[str]:
+    """Write rows whose target table is named by the data (``route``) in one partitioned write.
+
+    Returns the route values present; ``routed_view`` exposes each as its own table.
+    """
+    store.replace(df, table, partition_by=[route])
+    return sorted(r[0] for r in store.read(table).select(route).distinct().collect())
+
+
+def routed_view(spark: SparkSession, store: TableStore, table: str, route: str, value: str) -> DataFrame:
+    """One routed table as a session view named after its route value."""
+    view = store.read(table).filter(F.col(route) == value).drop(route)
+    view.createOrReplaceTempView(value)
+    return view
