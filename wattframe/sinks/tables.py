@@ -232,9 +232,10 @@ class TableStore:
             candidates = stored.select(*batch.columns).unionByName(batch)
         merged = keep_best(candidates, keys, order).withColumn(PART_COLUMN, F.col(part))
         run = self._next_run(table)
-        merged = merged.repartition(F.col(PART_COLUMN))
-        if sort_within:
-            merged = merged.sortWithinPartitions(PART_COLUMN, *sort_within)
+        # Range slices of (partition, sort keys): a large partition is written
+        # by many tasks, each file sorted and contiguous.
+        merged = merged.repartitionByRange(F.col(PART_COLUMN), *[F.col(c) for c in sort_within])
+        merged = merged.sortWithinPartitions(PART_COLUMN, *sort_within)
         merged.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(run)
         fs, hpath, jvm = self._fs(run)
         unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
@@ -260,13 +261,16 @@ class TableStore:
 
 
 def _write(df, path, mode, partition_by, sort_within, cluster_by) -> None:
-    if partition_by:
-        # One shuffle on the partition columns (plus cluster keys) so each
-        # output folder is written by few tasks, then ordered for row-group
-        # statistics on the lookup keys.
-        df = df.repartition(*[F.col(c) for c in (*partition_by, *cluster_by)])
     if sort_within:
+        # Range partitioning on (partition, sort keys): every task writes one
+        # contiguous, sorted slice, so a large partition (a month of a big
+        # table, or one hot key) is spread over many tasks while the files of a
+        # folder, in part order, stay globally sorted for row-group skipping.
+        df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *sort_within)])
         df = df.sortWithinPartitions(*partition_by, *sort_within)
+    elif partition_by:
+        # One shuffle on the partition columns plus cluster keys.
+        df = df.repartition(*[F.col(c) for c in (*partition_by, *cluster_by)])
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
