@@ -65,7 +65,7 @@ def melt_measure_groups(
         entries.append(
             F.struct(
                 F.lit(label).alias(key),
-                *[(F.col(f"`{cols[m]}`").cast("double") if m in cols else F.lit(None).cast("double")).alias(n)
+                *[(F.col(f"`{cols[m]}`").try_cast("double") if m in cols else F.lit(None).cast("double")).alias(n)
                   for m, n in zip(measures, out_names)],
             )
         )

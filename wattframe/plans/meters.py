@@ -195,7 +195,7 @@ def select_meter_aggregate(
 
 
 # ----------------------------------------------------------------- layout and export
-MONTH_LAYOUT = {"partition_by": ["month"], "sort_within": ["meter_id", "ts"]}
+MONTH_LAYOUT = {"partition_by": ["month"], "sort_within": ["meter_id", "ts"], "global_order": True}
 
 
 def write_consumption_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

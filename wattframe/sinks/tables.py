@@ -147,10 +147,16 @@ class TableStore:
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        global_order: bool = False,
     ) -> str:
-        """Write ``df`` as the next snapshot of ``table`` and return its path."""
+        """Write ``df`` as the next snapshot of ``table`` and return its path.
+
+        ``global_order`` makes the files of each partition folder, read in part
+        order, one sorted sequence (range partitioning, which samples the data
+        first); otherwise each file is sorted on its own.
+        """
         path = self._next_path(table)
-        _write(df, path, "overwrite", partition_by, sort_within, cluster_by)
+        _write(df, path, "overwrite", partition_by, sort_within, cluster_by, global_order)
         return path
 
     def append(
@@ -232,9 +238,9 @@ class TableStore:
             candidates = stored.select(*batch.columns).unionByName(batch)
         merged = keep_best(candidates, keys, order).withColumn(PART_COLUMN, F.col(part))
         run = self._next_run(table)
-        # Range slices of (partition, sort keys): a large partition is written
-        # by many tasks, each file sorted and contiguous.
-        merged = merged.repartitionByRange(F.col(PART_COLUMN), *[F.col(c) for c in sort_within])
+        # Hashing on (partition, sort keys) spreads a large partition and a hot
+        # key over many tasks; each file is sorted for row-group statistics.
+        merged = merged.repartition(F.col(PART_COLUMN), *[F.col(c) for c in sort_within])
         merged = merged.sortWithinPartitions(PART_COLUMN, *sort_within)
         merged.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(run)
         fs, hpath, jvm = self._fs(run)
@@ -260,14 +266,17 @@ class TableStore:
         return snapshot
 
 
-def _write(df, path, mode, partition_by, sort_within, cluster_by) -> None:
-    if sort_within:
+def _write(df, path, mode, partition_by, sort_within, cluster_by, global_order=False) -> None:
+    keys = [F.col(c) for c in (*partition_by, *sort_within)]
+    if sort_within and global_order:
         # Range partitioning on (partition, sort keys): every task writes one
-        # contiguous, sorted slice, so a large partition (a month of a big
-        # table, or one hot key) is spread over many tasks while the files of a
-        # folder, in part order, stay globally sorted for row-group skipping.
-        df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *sort_within)])
-        df = df.sortWithinPartitions(*partition_by, *sort_within)
+        # contiguous, sorted slice, so the files of a folder, in part order, are
+        # globally sorted. A large partition or a hot key spans many tasks.
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*partition_by, *sort_within)
+    elif sort_within:
+        # Hashing on the sort keys as well spreads a large partition and a hot
+        # key over many tasks; each file is sorted for row-group statistics.
+        df = df.repartition(*keys).sortWithinPartitions(*partition_by, *sort_within)
     elif partition_by:
         # One shuffle on the partition columns plus cluster keys.
         df = df.repartition(*[F.col(c) for c in (*partition_by, *cluster_by)])
