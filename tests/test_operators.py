@@ -131,9 +131,18 @@ def test_year_span(spark):
 
 
 def test_decode_building_variant(spark):
-    df = spark.createDataFrame([("A01", "EFH", "1958 ... 1968"), ("B12", "MFH", "... 1859")], "code string, cls string, age string")
-    got = [tuple(r[0]) for r in df.select(decode_building_variant("code", "cls", "age")).collect()]
-    assert got == [("Unsaniert", "Gas", "EFH_1958-1968_Unsaniert_Gas_A"), ("Saniert", "Bio", "MFH_1859_Saniert_Bio_B")]
+    std = "TABULA Berechnungsverfahren / Standardrandbedingungen"
+    corrected = "TABULA Berechnungsverfahren / korrigiert auf Niveau von Verbrauchswerten"
+    df = spark.createDataFrame(
+        [("A01", "EFH", "1958 ... 1968", std), ("B12", "MFH", "... 1859", corrected), ("X99", "RH", "2016 ...", std)],
+        "v string, cls string, age string, m string",
+    )
+    got = [tuple(r[0]) for r in df.select(decode_building_variant("v", "cls", "age", "m")).collect()]
+    assert got == [
+        ("Unsaniert", "Gas", "EFH_1958-1968_Unsaniert_Gas_A"),
+        ("Saniert", "Bio", "MFH_... 1859_Saniert_Bio_B"),
+        ("Modern", "Strom", "RH_2016 ..._Modern_Strom_A"),
+    ]
 
 
 def test_product_block(spark):

@@ -96,3 +96,17 @@ def test_energy_balances(spark):
     assert rows[("residential_res_hh_tes", "DE", 2020)] == {"Heat": "1", "Power": "3"}
     assert rows[("residential_res_hh_tes", "DE", 2021)] == {"Heat": "2", "Power": "4"}
     assert rows[("residential_res_hh_tes", "DE", None)] == {"Heat": "x"}
+
+
+def test_building_typology_fills_merged_cells(spark):
+    # A made-up typology sheet: the table starts at column 51, row 14; merged cells are empty below their first row.
+    std = "TABULA Berechnungsverfahren / Standardrandbedingungen"
+    pad = [None] * 51
+    row1 = pad + [std, "EFH_A", "EFH", "EFH_A", "K1", "1958 ... 1968", "A01", "H1"] + [1.0] * 16
+    row2 = pad + [None, None, None, None, "K2", None, "A12", "H2"] + [2.0] * 16
+    sheet = [["title"]] + [[None]] * 13 + [row1, row2]
+    book = build_xlsx({"DE Tables & Charts": sheet})
+    cells = scan_workbooks(spark.createDataFrame([("t.xlsx", bytearray(book))], "path string, content binary"))
+    rows = publishers.building_typology(cells).orderBy("Kombination_ID").collect()
+    assert [r.IWU_ID for r in rows] == ["EFH_1958-1968_Unsaniert_Gas_A", "EFH_1958-1968_Saniert_Bio_A"]
+    assert rows[1]["Baualtersklasse_von"] == dt.date(1958, 1, 1) and rows[1]["Baualtersklasse_bis"] == dt.date(1968, 1, 1)

@@ -32,28 +32,37 @@ def map_values(c, mapping: Mapping[str, str] = COUNTRY_CODES) -> Column:
     return F.upper(F.coalesce(F.try_element_at(m, c), c))
 
 
-def decode_building_variant(code, building_class, age) -> Column:
-    """Building variant fields from a typology code.
+# Calculation-method texts of the building typology and their one-letter codes.
+METHOD_CODES = {
+    "TABULA Berechnungsverfahren / Standardrandbedingungen": "A",
+    "TABULA Berechnungsverfahren / korrigiert auf Niveau von Verbrauchswerten": "B",
+}
+
+
+def decode_building_variant(variant, building_class, age, method) -> Column:
+    """Renovation state, heating class and id of a building-typology row.
 
-    Third character: 1 unrenovated, 2 renovated, else modern. Second: 0 gas,
-    1 biomass, else electricity. The id joins class, cleaned age span, state,
-    fuel and the method letter, the first character: A (standard) or B
-    (corrected).
+    Third character of the variant code: 1 unrenovated, 2 renovated, else
+    modern. Second: 0 gas, 1 biomass, else electricity. The id joins class,
+    age span (`` ... `` written ``-``, then ``- ...`` and ``... -`` removed),
+    state, heating class and the method code (A standard, B corrected).
     """
-    code = _col(code)
-    state = F.when(F.substring(code, 3, 1) == "1", F.lit("Unsaniert")).when(
-        F.substring(code, 3, 1) == "2", F.lit("Saniert")
+    variant = _col(variant)
+    state = F.when(F.substring(variant, 3, 1) == "1", F.lit("Unsaniert")).when(
+        F.substring(variant, 3, 1) == "2", F.lit("Saniert")
     ).otherwise(F.lit("Modern"))
-    fuel = F.when(F.substring(code, 2, 1) == "0", F.lit("Gas")).when(
-        F.substring(code, 2, 1) == "1", F.lit("Bio")
+    fuel = F.when(F.substring(variant, 2, 1) == "0", F.lit("Gas")).when(
+        F.substring(variant, 2, 1) == "1", F.lit("Bio")
     ).otherwise(F.lit("Strom"))
     span = F.replace(_col(age), F.lit(" ... "), F.lit("-"))
-    span = F.regexp_replace(span, r"^-\s*\.\.\.\s*|\s*\.\.\.\s*-$", "")
-    span = F.regexp_replace(span, r"^\.\.\.\s*|\s*\.\.\.$", "")
+    span = F.replace(F.replace(span, F.lit("- ..."), F.lit("")), F.lit("... -"), F.lit(""))
+    code = _col(method)
+    for text, letter in METHOD_CODES.items():
+        code = F.replace(code, F.lit(text), F.lit(letter))
     return F.struct(
         state.alias("sanierungsstand"),
-        fuel.alias("heizmittel"),
-        F.concat_ws("_", _col(building_class), span, state, fuel, F.substring(code, 1, 1)).alias("variant"),
+        fuel.alias("heizklasse"),
+        F.concat_ws("_", _col(building_class), span, state, fuel, code).alias("iwu_id"),
     )
 
 
