@@ -45,7 +45,15 @@ def previous_row(
     tails = tails.withColumn(
         "_before", F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_piece"))
     ).drop("_tail")
-    joined = staged.join(tails, [*keys, "_piece"], "left").withColumn("_first", F.col(f"{prefix}{time}").isNull())
+    # A null-safe join adds no inferred null filter to the tails side, so both
+    # sides keep the same input subtree and Spark reuses its shuffle instead of
+    # computing the input twice.
+    tails = tails.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_piece").alias("_t_piece"), "_before")
+    cond = F.col("_piece").eqNullSafe(F.col("_t_piece"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    joined = staged.join(tails, cond, "left").drop(*[f"_t_{k}" for k in keys], "_t_piece")
+    joined = joined.withColumn("_first", F.col(f"{prefix}{time}").isNull())
     first = F.col("_first")
     out = joined.withColumn(f"{prefix}{time}", F.when(first, F.col("_before.t")).otherwise(F.col(f"{prefix}{time}")))
     for i, c in enumerate(cols):
