@@ -113,3 +113,16 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, scratch_dir):
     assert sorted(r.k for r in feb.collect()) == ["b", "d"]
     store.merge(second, "t", ["k"], order, partition_by=["month"])
     assert sorted(map(tuple, store.read("t").select("k", "v").collect())) == [("a", 1), ("b", 7), ("c", 1), ("d", 2)]
+
+
+def test_gas_tables_are_routed_partitions(spark, sf001, scratch_dir):
+    from wattframe.plans import gas
+
+    store = TableStore(spark, scratch_dir)
+    everything = gas.load_gas_transparency(spark, sf001, store)
+    total = everything.count()
+    parts = {t: gas.read_flow_table(store, t) for t in gas.INDICATOR_TABLES.values()}
+    assert sum(df.count() for df in parts.values()) == total
+    for indicator, table in gas.INDICATOR_TABLES.items():
+        assert {r.indicator for r in parts[table].select("indicator").distinct().collect()} == {indicator}
+    assert gas.load_gas_transparency(spark, sf001, store).count() == total

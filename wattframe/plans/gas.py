@@ -67,26 +67,28 @@ def flow_rows(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | N
 
 
 def load_gas_transparency(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merge the records into physical_flow, allocation and firm_technical.
-
-    Each table is merged by key with the same version rule, so a repeated load
-    changes nothing and a newer version replaces the stored one. Tables are
-    partitioned by month of ``periodfrom``; a load rewrites only the months it
-    brings rows for. Returns the union of the three stored tables.
+    """Merge the records into the physical_flow, allocation and firm_technical tables.
+
+    All three live in one store table ``flows`` partitioned by (table, month of
+    ``periodfrom``): the raw records are scanned and de-duplicated once, a load
+    rewrites only the (table, month) partitions it brings rows for, and each
+    table is read through its own partitions (``read_flow_table``). The version
+    rule makes a repeated load change nothing and lets a newer version replace
+    the stored one. Returns the rows of all three tables.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "gas"))
-    batch = normalize_flows(read_table(spark, source_dir, "gas_flows")).withColumn(
-        "month", F.trunc(F.to_date("periodfrom"), "month")
+    table = F.create_map(*[F.lit(x) for kv in INDICATOR_TABLES.items() for x in kv])[F.col("indicator")]
+    batch = normalize_flows(read_table(spark, source_dir, "gas_flows")).filter(table.isNotNull()).withColumn(
+        "part", F.concat_ws("|", table, F.trunc(F.to_date("periodfrom"), "month").cast("string"))
     )
-    parts = []
-    for indicator, table in INDICATOR_TABLES.items():
-        rows = batch.filter(F.col("indicator") == indicator)
-        store.merge(rows, table, FLOW_KEYS, version_order(), partition_by=["month"], sort_within=["operatorkey", "pointkey", "periodfrom"])
-        parts.append(store.read(table).select(*FLOW_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    store.merge(batch, "flows", FLOW_KEYS, version_order(), partition_by=["part"], sort_within=["operatorkey", "pointkey", "periodfrom"])
+    return store.read("flows").select(*FLOW_COLUMNS)
+
+
+def read_flow_table(store: TableStore, table: str) -> DataFrame:
+    """One of physical_flow, allocation or firm_technical: only its partitions are read."""
+    parts = [p for p in store.partition_values("flows") if p.split("|", 1)[0] == table]
+    return store.read("flows", partitions=parts).select(*FLOW_COLUMNS)
 
 
 def _in_range(df: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:

@@ -116,10 +116,16 @@ def resample_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     axis = (
         hourly.groupBy("meter_id")
         .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-        .select("meter_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+        .select(F.col("meter_id").alias("_m"), F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("_h"))
     )
-    return axis.join(hourly, ["meter_id", "hour"], "left").select(
-        "meter_id", "hour", "mean_power", F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings")
+    # A null-safe join keeps both sides on the same input subtree, so the
+    # de-duplication shuffle is computed once and reused.
+    cond = F.col("_m").eqNullSafe(F.col("meter_id")) & F.col("_h").eqNullSafe(F.col("hour"))
+    return axis.join(hourly, cond, "left").select(
+        F.col("_m").alias("meter_id"),
+        F.col("_h").alias("hour"),
+        "mean_power",
+        F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
     )
 
 
