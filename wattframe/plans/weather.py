@@ -56,18 +56,29 @@ def regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "regions")
 
 
+def grid_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct snapped cell coordinates, straight from the raw table (a narrow scan)."""
+    raw = read_table(spark, source_dir, "weather_cells")
+    return raw.select(snap(F.col("latitude")).alias("latitude"), snap(F.col("longitude")).alias("longitude")).distinct()
+
+
 def cell_regions(cell_table: DataFrame, region_table: DataFrame) -> DataFrame:
     """(latitude, longitude, nuts_id) for every region of every level that strictly contains a cell."""
     distinct_cells = cell_table.select(*CELL).distinct()
     return point_in_polygon(distinct_cells, region_table.select("nuts_id", "geometry")).select(*CELL, "nuts_id")
 
 
-def regional_means(cell_table: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Unweighted mean per (time, region) of every numeric column, coordinates included."""
-    joined = cell_table.join(broadcast_if_small(mapping), CELL, "inner")
+def regional_means(cell_table: DataFrame, mapping: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Unweighted mean per (time, region) of every numeric column, coordinates included.
+
+    ``broadcast`` ships a stored (cheap to count) mapping after a size check;
+    otherwise adaptive execution decides from the mapping's measured size.
+    """
+    joined = cell_table.join(broadcast_if_small(mapping) if broadcast else mapping, CELL, "inner")
+    measures = [c for c in MEASURES if c in cell_table.columns]
     return joined.groupBy("time", "nuts_id").agg(
-        *[F.avg(c).alias(c) for c in ("latitude", "longitude", *MEASURES)]
-    ).select("time", *CELL, *MEASURES, "nuts_id")
+        *[F.avg(c).alias(c) for c in ("latitude", "longitude", *measures)]
+    ).select("time", *CELL, *measures, "nuts_id")
 
 
 def load_reanalysis_weather(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -75,7 +86,7 @@ def load_reanalysis_weather(spark: SparkSession, source_dir: str, store: TableSt
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "weather"))
     store.replace(cells(spark, source_dir), "ecmwf", sort_within=["time"])
     cell_table = store.read("ecmwf")
-    mapping = cell_regions(cell_table, regions(spark, source_dir))
+    mapping = cell_regions(grid_points(spark, source_dir), regions(spark, source_dir))
     store.replace(mapping, "ecmwf_cell_regions")
     store.replace(regional_means(cell_table, store.read("ecmwf_cell_regions")), "ecmwf_eu")
     return cell_table.select(*CELL_COLUMNS)
@@ -94,7 +105,8 @@ def regional_temperature(
         (F.col("time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("time") <= F.lit(end).cast("timestamp_ntz"))
     )
     region = regions(spark, source_dir).filter(F.col("nuts_id") == nuts_id)
-    hourly = regional_means(cell_table, cell_regions(cell_table, region))
+    mapping = cell_regions(grid_points(spark, source_dir), region)
+    hourly = regional_means(cell_table.select("time", *CELL, "temp_air"), mapping, broadcast=False)
     return hourly.groupBy(time_bucket("time", width).alias("time")).agg(
         F.avg(F.col("temp_air") - F.lit(KELVIN)).alias("temp_air")
     )
@@ -120,7 +132,7 @@ def load_regional_weather(spark: SparkSession, source_dir: str, store: TableStor
     """Keep the cell-to-zone map as a table, then write the regional hourly table ``cosmo``."""
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "weather"))
     cell_table = cells(spark, source_dir)
-    store.replace(cell_zones(cell_table, regions(spark, source_dir)), "cell_zones")
+    store.replace(cell_zones(grid_points(spark, source_dir), regions(spark, source_dir)), "cell_zones")
     store.replace(regional_weather(cell_table, store.read("cell_zones")), "cosmo")
     return store.read("cosmo")
 
