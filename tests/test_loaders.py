@@ -17,6 +17,12 @@ import pytest
 from wattframe.plans import catalog, industrial, landed, payloads, registry
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def source(request, data_root) -> str:
+    """Each loader is checked on the regular tables and on the odd ones."""
+    return f"{data_root}/{request.param}"
+
+
 def _files(folder: str, prefix: str) -> pd.DataFrame:
     t = pq.read_table(f"{folder}/landed_files.parquet").to_pandas()
     return t[t.path.str.startswith(prefix)]
@@ -37,10 +43,10 @@ def _num(text, decimal=","):
         return None
 
 
-def test_charger_register(spark, sf001):
-    got = landed.load_charger_register(spark, sf001).toPandas()
+def test_charger_register(spark, source):
+    got = landed.load_charger_register(spark, source).toPandas()
     rows = []
-    for content in _files(sf001, "landing/register/").content:
+    for content in _files(source, "landing/register/").content:
         lines = content.decode("latin-1").split("\r\n")
         reader = csv.reader([ln for ln in lines[10:] if ln.strip()], delimiter=";", quotechar='"')
         header = next(reader)
@@ -56,9 +62,9 @@ def test_charger_register(spark, sf001):
     assert sorted(got.postleitzahl.dropna()) == sorted(r["Postleitzahl"] for r in rows if r["Postleitzahl"])
 
 
-def test_solar_plants(spark, sf001):
-    got = landed.solar_rows(spark, sf001).toPandas()
-    files = _files(sf001, "landing/solar/").sort_values("landed_at")
+def test_solar_plants(spark, source):
+    got = landed.solar_rows(spark, source).toPandas()
+    files = _files(source, "landing/solar/").sort_values("landed_at")
     want = {}
     for path, content in zip(files.path, files.content):
         unit = path.split("/")[2]
@@ -77,10 +83,10 @@ def test_solar_plants(spark, sf001):
         assert (w is None and pd.isna(r.value)) or w == pytest.approx(r.value)
 
 
-def test_capacity_factors(spark, sf001):
-    got = landed.load_capacity_factors(spark, sf001).toPandas()
+def test_capacity_factors(spark, source):
+    got = landed.load_capacity_factors(spark, source).toPandas()
     want = 0
-    for path, content in zip(*_files(sf001, "landing/capacity/")[["path", "content"]].T.values):
+    for path, content in zip(*_files(source, "landing/capacity/")[["path", "content"]].T.values):
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             for name in zf.namelist():
                 frame = pd.read_csv(io.BytesIO(zf.read(name)))
@@ -96,18 +102,18 @@ def test_capacity_factors(spark, sf001):
     assert len(got) == want
 
 
-def test_columns_to_regions_order(spark, sf001):
-    got = landed.columns_to_regions(spark, sf001).collect()
+def test_columns_to_regions_order(spark, source):
+    got = landed.columns_to_regions(spark, source).collect()
     matched = [r.nuts_id is not None for r in got]
     assert matched == sorted(matched, reverse=True)
     assert all(re.fullmatch("[a-z]{2}", r.country_code) for r in got)
     assert all(r.nuts_id == r.country_code.upper() for r in got if r.nuts_id)
 
 
-def test_heat_density(spark, sf001):
-    got = landed.heat_density_features(spark, sf001).collect()
+def test_heat_density(spark, source):
+    got = landed.heat_density_features(spark, source).collect()
     want = []
-    for path, content in zip(*_files(sf001, "landing/heat/")[["path", "content"]].T.values):
+    for path, content in zip(*_files(source, "landing/heat/")[["path", "content"]].T.values):
         fc = json.loads(content.decode("utf-8"))
         for f in fc["features"]:
             g = f["geometry"]
@@ -119,9 +125,9 @@ def test_heat_density(spark, sf001):
     assert {r.srid for r in got} == {25832}
 
 
-def test_industrial_loads(spark, sf001):
-    got = industrial.industrial_loads(spark, sf001).toPandas()
-    lines = pq.read_table(f"{sf001}/load_profiles.parquet").to_pandas()
+def test_industrial_loads(spark, source):
+    got = industrial.industrial_loads(spark, source).toPandas()
+    lines = pq.read_table(f"{source}/load_profiles.parquet").to_pandas()
     lines = lines[lines.line_no > 0]
     start = pd.Timestamp("2015-12-31 23:00:00")
     assert len(got) == 35136 * len(lines)
@@ -134,9 +140,9 @@ def test_industrial_loads(spark, sf001):
         assert [None if pd.isna(v) else v for v in mine.value] == vals
 
 
-def test_building_meters(spark, sf001):
-    got = payloads.building_meter_rows(spark, sf001).toPandas()
-    bodies = _payloads(sf001, "meter_json").drop_duplicates("url")
+def test_building_meters(spark, source):
+    got = payloads.building_meter_rows(spark, source).toPandas()
+    bodies = _payloads(source, "meter_json").drop_duplicates("url")
     spans = {}
     for url, body in zip(bodies.url, bodies.body):
         m = re.search(r"/buildings/([^/]+)/([^/?]+)\?from=(\d+)&to=(\d+)", url)
@@ -161,10 +167,10 @@ def test_building_meters(spark, sf001):
             assert (a is None and pd.isna(b)) or a == pytest.approx(b)
 
 
-def test_gas_storage(spark, sf001):
-    got = payloads.gas_storage_rows(spark, sf001).toPandas()
+def test_gas_storage(spark, source):
+    got = payloads.gas_storage_rows(spark, source).toPandas()
     want = []
-    for body in _payloads(sf001, "storage_json").drop_duplicates("url").body:
+    for body in _payloads(source, "storage_json").drop_duplicates("url").body:
         root = json.loads(body)
 
         def walk(node, parent, levels):
@@ -182,18 +188,21 @@ def test_gas_storage(spark, sf001):
     assert sorted(got_rows) == sorted(text(t) for t in want)
 
 
-def test_grid_fees(spark, sf001):
-    got = payloads.grid_fee_rows(spark, sf001).toPandas().set_index("zip")
-    p = _payloads(sf001, "fee_json").sort_values(["requested_at", "request_id"])
+def test_grid_fees(spark, source):
+    got = payloads.grid_fee_rows(spark, source).toPandas().set_index("zip")
+    p = _payloads(source, "fee_json").sort_values(["requested_at", "request_id"])
     latest = {}
     for body, at in zip(p.body, p.requested_at):
         j = json.loads(body)
         latest[str(j["zip"])] = (j, at)
     assert set(got.index) == set(latest)
-    for z, (j, _) in latest.items():
-        item = j["prices"].get("metering_price")
-        want = item.get("value_vat") if item else None
-        assert (want is None and pd.isna(got.loc[z, "metering_price"])) or got.loc[z, "metering_price"] == pytest.approx(want)
+    for z, (j, at) in latest.items():
+        for item, column in (("working_price_grid", "working_price"), ("power_price_grid", "power_price"), ("metering_price", "metering_price")):
+            entry = j["prices"].get(item)
+            want = entry.get("value_vat") if entry else None
+            value = got.loc[z, column]
+            assert (want is None and pd.isna(value)) or value == pytest.approx(want)
+        assert got.loc[z, "requested_at"] == at.tz_convert("UTC").tz_localize(None)
 
 
 class _Cells(HTMLParser):
@@ -221,10 +230,10 @@ class _Cells(HTMLParser):
             self.cell += data
 
 
-def test_heat_prices(spark, sf001):
-    got = payloads.heat_price_rows(spark, sf001).toPandas()
+def test_heat_prices(spark, source):
+    got = payloads.heat_price_rows(spark, source).toPandas()
     parser = _Cells()
-    for body in _payloads(sf001, "price_page").drop_duplicates("url").body:
+    for body in _payloads(source, "price_page").drop_duplicates("url").body:
         parser.feed(body)
     data = [r for r in parser.rows if r][1:]
     assert sorted(got.supplier) == sorted(r[0] for r in data)
@@ -234,22 +243,38 @@ def test_heat_prices(spark, sf001):
         assert by_supplier.loc[r[0], "price_eur_mwh"] == pytest.approx(price)
 
 
-def test_charger_tariffs(spark, sf001):
-    got = payloads.charger_tariff_rows(spark, sf001).toPandas().set_index("station_id")
-    p = _payloads(sf001, "charger_page").sort_values(["requested_at", "request_id"])
+def test_charger_tariffs(spark, source):
+    got = payloads.charger_tariff_rows(spark, source).toPandas().set_index("station_id")
+    p = _payloads(source, "charger_page").sort_values(["requested_at", "request_id"])
+    want = {}
     for url, body in zip(p.url, p.body):
-        lines = [ln.strip() for ln in re.sub("<[^>]*>", "", body).replace("&nbsp;", " ").replace("\xa0", " ").split("\n")]
-        lines = [ln for ln in lines if ln]
-        kwh = [ln for ln in lines if ln.endswith("€/kWh")]
-        want_kwh = _num(re.match(r"[\d,]+", kwh[-1]).group(0)) if kwh else 0.0
-        got.loc[url.rsplit("/", 1)[1], "want_kwh"] = want_kwh
-    assert (got.want_kwh - got.price_kwh).abs().max() < 1e-9
-
-
-def test_exchange_records(spark, sf001):
-    got = payloads.exchange_records(spark, sf001).collect()
+        text = re.sub("<[^>]*>", "", body).replace("&nbsp;", " ").replace("\xa0", " ")
+        lines = [ln.strip() for ln in text.split("\n") if ln.strip()]
+        kwh, parking, customer = 0.0, 0.0, "unknown customer"
+        for ln in lines:
+            lead = re.match(r"[\d,]+", ln)
+            if ln.endswith("€/kWh") and lead:
+                kwh = _num(lead.group(0))
+            elif ln.endswith("€/Std.") and lead:
+                parking = _num(lead.group(0))
+            elif ln.endswith("€/Min.") and lead:
+                parking = 60 * _num(lead.group(0))
+            m = re.search(r"Preis \(Festgelegt von (.*)\)", ln)
+            if m:
+                customer = m.group(1)
+        want[url.rsplit("/", 1)[1]] = (kwh, parking, customer)
+    assert set(got.index) == set(want)
+    for station, (kwh, parking, customer) in want.items():
+        row = got.loc[station]
+        assert row.price_kwh == pytest.approx(kwh)
+        assert row.parking_per_hour == pytest.approx(parking)
+        assert row.customer == customer
+
+
+def test_exchange_records(spark, source):
+    got = payloads.exchange_records(spark, source).collect()
     want = []
-    for url, body in zip(*_payloads(sf001, "exchange_csv").drop_duplicates("url")[["url", "body"]].T.values):
+    for url, body in zip(*_payloads(source, "exchange_csv").drop_duplicates("url")[["url", "body"]].T.values):
         headers = {}
         for ln in body.split("\r\n"):
             m = re.match(r"# Data type\((\w+)\);(.*)", ln)
@@ -267,9 +292,9 @@ def test_exchange_records(spark, sf001):
     assert sorted((r.url, r.record_type, r.line_no, tuple(sorted(r.fields.items()))) for r in got) == sorted(want)
 
 
-def test_turbine_curves_align(spark, sf001):
-    got = payloads.turbine_curves(spark, sf001).toPandas()
-    raw = payloads.turbine_points(spark, sf001).toPandas()
+def test_turbine_curves_align(spark, source):
+    got = payloads.turbine_curves(spark, source).toPandas()
+    raw = payloads.turbine_points(spark, source).toPandas()
     axis = sorted(raw.wind_speed.unique())
     per_turbine = got.groupby("turbine").wind_speed.apply(sorted)
     speeds = sorted(got.wind_speed.unique())
@@ -281,11 +306,11 @@ def test_turbine_curves_align(spark, sf001):
     assert (known.power_raw.clip(lower=0) - known.power).abs().max() < 1e-9
 
 
-def test_temporal_coverage(spark, sf001):
-    got = {(r.table_name, r.column_name): (r.min_value, r.max_value) for r in catalog.dataset_temporal_coverage(spark, sf001).collect()}
+def test_temporal_coverage(spark, source):
+    got = {(r.table_name, r.column_name): (r.min_value, r.max_value) for r in catalog.dataset_temporal_coverage(spark, source).collect()}
     mins, maxs = [], []
     for table in ("meter_readings", "gas_flows", "payloads"):
-        t = pq.read_table(f"{sf001}/{table}.parquet")
+        t = pq.read_table(f"{source}/{table}.parquet")
         for field in t.schema:
             if str(field.type).startswith("timestamp"):
                 col = t.column(field.name).to_pandas().dropna()
@@ -298,20 +323,20 @@ def test_temporal_coverage(spark, sf001):
     assert overall[1] == max(v[1] for k, v in got.items() if k[0] != "OVERALL")
 
 
-def test_find_geo_columns(spark, sf001):
-    got = {(r.table_name, r.column_name) for r in catalog.find_geo_columns(spark, sf001).collect()}
+def test_find_geo_columns(spark, source):
+    got = {(r.table_name, r.column_name) for r in catalog.find_geo_columns(spark, source).collect()}
     pattern = re.compile(r"^([lL]at|[lL]aen|[lL]än|[gG]eo|[lL]and|[cC]ountry)")
     want = set()
     for table in catalog.RAW_TABLES:
-        for name in pq.read_schema(f"{sf001}/{table}.parquet").names:
+        for name in pq.read_schema(f"{source}/{table}.parquet").names:
             if pattern.match(name):
                 want.add((table, name))
     assert got == want
 
 
-def test_unit_registry_dates_and_tables(spark, sf001):
-    got = registry.registry_rows(spark, sf001).select("table_name", "Inbetriebnahmedatum").collect()
-    raw = pq.read_table(f"{sf001}/units.parquet").to_pandas().drop_duplicates()
+def test_unit_registry_dates_and_tables(spark, source):
+    got = registry.registry_rows(spark, source).select("table_name", "Inbetriebnahmedatum").collect()
+    raw = pq.read_table(f"{source}/units.parquet").to_pandas().drop_duplicates()
     assert len(got) == len(raw)
     assert {r.table_name for r in got} == {re.sub(r"_\d+\.xml$", "", s) for s in raw.shard}
     bad = raw.Inbetriebnahmedatum.map(lambda s: pd.to_datetime(s, format="%Y-%m-%d", errors="coerce") if s and s != "0001-01-01" else None)
