@@ -55,6 +55,12 @@ def square(x0, y0, x1, y1):
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def source(request, data_root) -> str:
+    """Spatial jobs are checked on the regular tables and on the odd ones."""
+    return f"{data_root}/{request.param}"
+
+
 def test_point_in_polygon_with_hole_and_edge(spark):
     polys = spark.createDataFrame([("A", [[square(0, 0, 4, 4), square(1, 1, 2, 2)]])], f"nuts_id string, geometry {GEOM}")
     pts = spark.createDataFrame([(3.0, 3.0), (1.5, 1.5), (0.0, 2.0), (4.0, 4.0), (1.0, 1.5)], "longitude double, latitude double")
@@ -95,9 +101,9 @@ def _dp(points, tol):
     return [points[0], points[-1]]
 
 
-def test_simplify_matches_recursive_version(spark, sf001):
-    got = region_plans.region_outline_points(spark, sf001, 0.01).toPandas()
-    regions_pd = pq.read_table(f"{sf001}/regions.parquet").to_pandas()
+def test_simplify_matches_recursive_version(spark, source):
+    got = region_plans.region_outline_points(spark, source, 0.01).toPandas()
+    regions_pd = pq.read_table(f"{source}/regions.parquet").to_pandas()
     want = []
     for reg in regions_pd.itertuples():
         poly_no = 0
@@ -140,8 +146,8 @@ def test_centroid_square_with_hole(spark):
     assert row.latitude == pytest.approx(28 / 12)
 
 
-def test_centroids_match_sampling(spark, sf001):
-    nuts = region_plans.nuts_table(spark, sf001).filter("levl_code = 0").collect()
+def test_centroids_match_sampling(spark, source):
+    nuts = region_plans.nuts_table(spark, source).filter("levl_code = 0").collect()
     for reg in nuts:
         total = sx = sy = 0.0
         for poly in reg.geometry:
@@ -186,10 +192,10 @@ def test_hull_of_collinear_points(spark):
     assert [(v.x, v.y) for v in hull] == [(0.0, 0.0), (1.0, 1.0), (2.0, 2.0), (0.0, 0.0)]
 
 
-def test_regional_weather_matches_plain_python(spark, sf001):
-    got = weather.load_regional_weather(spark, sf001).toPandas()
-    cells = weather.cells(spark, sf001).toPandas()
-    regions_pd = pq.read_table(f"{sf001}/regions.parquet").to_pandas()
+def test_regional_weather_matches_plain_python(spark, source):
+    got = weather.load_regional_weather(spark, source).toPandas()
+    cells = weather.cells(spark, source).toPandas()
+    regions_pd = pq.read_table(f"{source}/regions.parquet").to_pandas()
     level3 = regions_pd[regions_pd.levl_code == 3].sort_values("nuts_id")
     zone = {}
     for lat, lon in cells[["latitude", "longitude"]].drop_duplicates().itertuples(index=False):
@@ -205,10 +211,10 @@ def test_regional_weather_matches_plain_python(spark, sf001):
         assert (merged[f"{c}_w"] - merged[f"{c}_g"]).abs().max() < 1e-9
 
 
-def test_regional_temperature_from_cells(spark, sf001):
-    got = weather.regional_temperature(spark, sf001).toPandas().set_index("time").temp_air
-    cells = weather.cells(spark, sf001).toPandas()
-    de = pq.read_table(f"{sf001}/regions.parquet").to_pandas().set_index("nuts_id").loc["DE"].geometry
+def test_regional_temperature_from_cells(spark, source):
+    got = weather.regional_temperature(spark, source).toPandas().set_index("time").temp_air
+    cells = weather.cells(spark, source).toPandas()
+    de = pq.read_table(f"{source}/regions.parquet").to_pandas().set_index("nuts_id").loc["DE"].geometry
     geometry = [[list(r) for r in p] for p in de]
     inside = {(a, b) for a, b in cells[["latitude", "longitude"]].drop_duplicates().itertuples(index=False)
               if strictly_inside((b, a), geometry)}
@@ -219,14 +225,14 @@ def test_regional_temperature_from_cells(spark, sf001):
     assert (daily.sort_index().values - got.sort_index().values).__abs__().max() < 1e-9
 
 
-def test_postcodes_with_centroids(spark, sf001):
-    got = region_plans.load_regions(spark, sf001).toPandas()
-    content = pq.read_table(f"{sf001}/landed_files.parquet").to_pandas().set_index("path").loc["landing/regions/postcodes.csv"].content
+def test_postcodes_with_centroids(spark, source):
+    got = region_plans.load_regions(spark, source).toPandas()
+    content = pq.read_table(f"{source}/landed_files.parquet").to_pandas().set_index("path").loc["landing/regions/postcodes.csv"].content
     lines = [ln for ln in content.decode("latin-1").split("\r\n")[1:] if ln.strip()]
     codes = [tuple(f.replace("'", "").strip() for f in ln.split(";")) for ln in lines]
     assert sorted(zip(got.code, got.nuts3)) == sorted(codes)
     assert (got.nuts2 == got.nuts3.str[:4]).all() and (got.nuts1 == got.nuts3.str[:3]).all()
-    level3 = set(pq.read_table(f"{sf001}/regions.parquet").to_pandas().query("levl_code == 3").nuts_id)
+    level3 = set(pq.read_table(f"{source}/regions.parquet").to_pandas().query("levl_code == 3").nuts_id)
     missing = got[~got.nuts3.isin(level3)]
     assert missing.longitude.isna().all() and not got[got.nuts3.isin(level3)].longitude.isna().any()
 

@@ -1,0 +1 @@
+"""Column expressions: numbers, times, codes and planar geometry."""

@@ -1,0 +1 @@
+"""Dataset jobs and dashboard queries; each takes (spark, source_dir)."""
