@@ -35,3 +35,20 @@ def test_cross_border(spark):
     flows = spark.createDataFrame([(t, "DE", "FR", 1.0), (t, "FR", "DE", 2.0)], "index timestamp_ntz, from_zone string, to_zone string, value double")
     row = transparency.cross_border(flows, ["DE-FR", "FR-DE", "DE-PL"]).first()
     assert (row["DE-FR"], row["FR-DE"], row["DE-PL"]) == (1.0, 2.0, None)
+
+
+def test_day_ahead_price_buckets(spark):
+    rows = [(dt.datetime(2024, 1, 1, h), "DE_LU", float(h)) for h in range(24)] + [(dt.datetime(2024, 1, 2, 0), "FR", 7.0)]
+    prices = spark.createDataFrame(rows, "index timestamp, country string, value double")
+    got = {(r.time.replace(tzinfo=None), r.metric): r.price for r in transparency.day_ahead_price(prices, "2024-01-01 00:00:00", "2024-01-02 00:00:00").collect()}
+    assert got == {(dt.datetime(2024, 1, 1), "DE_LU"): 11.5, (dt.datetime(2024, 1, 2), "FR"): 7.0}
+
+
+def test_free_parking(spark):
+    from wattframe.plans.parking import free_parking
+
+    # Made-up occupancy readings of two car parks.
+    rows = [(dt.datetime(2024, 1, 1, 8, m), "Dresden Altmarkt", float(m)) for m in (0, 30)] + [(dt.datetime(2024, 1, 1, 8, 0), "Leipzig Zoo", 5.0)]
+    occ = spark.createDataFrame(rows, "time timestamp, name string, free double")
+    got = [(r.metric, r.free) for r in free_parking(occ, "2024-01-01 00:00:00", "2024-01-02 00:00:00", prefix="Dresden").collect()]
+    assert got == [("Dresden Altmarkt", 15.0)]

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattframe.functions.times import time_bucket
 from wattframe.operators.aggregate import distinct_values
 from wattframe.operators.joins import keys_with_data
 from wattframe.operators.projection import net_generation, normalize_names, tag_rows
@@ -54,3 +55,14 @@ def cross_border(flows: DataFrame, borders: Sequence[str], time: str = "index")
 def countries_with_plant_data(countries: DataFrame, plant_rows: DataFrame) -> DataFrame:
     """Countries that have per-plant data on the probe range (a semi join)."""
     return keys_with_data(countries, plant_rows, ["country"])
+
+
+def day_ahead_price(prices: DataFrame, start: str, end: str, width: str = "1 day", time: str = "index",
+                    country: str = "country", value: str = "value") -> DataFrame:
+    """Mean day-ahead price per bidding zone and time bucket (UTC, both range ends inclusive)."""
+    lo = F.lit(f"{start}+00:00").cast("timestamp")
+    hi = F.lit(f"{end}+00:00").cast("timestamp")
+    rows = prices.filter((F.col(time) >= lo) & (F.col(time) <= hi))
+    return rows.groupBy(time_bucket(time, width, zoned=True).alias("time"), F.col(country).alias("metric")).agg(
+        F.avg(value).alias("price")
+    )
