@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattframe.plans.meters import (
     CONSUMPTION_COLUMNS,
+    CONSUMPTION_SQL,
     CONSUMPTION_KEYS,
     CONSUMPTION_LAYOUT,
     parse_readings,
@@ -98,3 +99,13 @@ def hourly_load_stream(
         **CONSUMPTION_LAYOUT,
     )
     return store.read("hourly_load").select(*HOURLY_COLUMNS)
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+# What the hourly stream converges to once every file has arrived: the batch
+# aggregate over all consumption rows.
+HOURLY_LOAD_BY_TARIFF_SQL = f"""
+WITH consumption AS ({CONSUMPTION_SQL})
+SELECT tariff, date_trunc('hour', ts) AS hour, avg(power) AS average_power, count(*) AS n_readings
+FROM consumption GROUP BY 1, 2
+"""
