@@ -7,8 +7,6 @@ import io
 import os
 import zipfile
 
-import pytest
-
 from wattframe.plans import publishers
 from wattframe.sources.workbooks import scan_workbooks
 from xlsx import build_xlsx

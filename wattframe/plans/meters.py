@@ -9,14 +9,11 @@ name and then by the larger value. Everything downstream reads that view.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wattframe.functions.numbers import parse_number
-from wattframe.functions.times import time_bucket
 from wattframe.operators.aggregate import select_aggregate
 from wattframe.operators.series import previous_row
 from wattframe.session import dataset_store_root, read_table

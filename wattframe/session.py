@@ -86,8 +86,3 @@ def dataset_store_root(spark: SparkSession, source_dir: str, dataset: str = "raw
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
     warehouse = spark.conf.get("spark.wattframe.store.dir", None) or shared_dir(spark)
     return f"{warehouse}/wattframe-{STORE_LAYOUT}/{dataset}/{base}-{tag}"
-
-
-def checkpoint_location(spark: SparkSession, name: str, source_dir: str) -> str:
-    """Streaming checkpoint folder for one job over one source folder."""
-    return f"{dataset_store_root(spark, source_dir)}/_checkpoints/{name}"
