@@ -37,6 +37,9 @@ CASES = [
     (prices.load_fuel_prices, prices.LOAD_FUEL_PRICES_SQL),
     (prices.load_oil_prices, prices.LOAD_OIL_PRICES_SQL),
     (weather.load_reanalysis_weather, weather.LOAD_REANALYSIS_WEATHER_SQL),
+    (gas.point_utilisation, gas.POINT_UTILISATION_SQL),
+    (power_market.renewable_share, power_market.RENEWABLE_SHARE_SQL),
+    (meters.meter_daily_energy, meters.METER_DAILY_ENERGY_SQL),
 ]
 
 

@@ -246,3 +246,30 @@ GROUP BY 1, 2
 """
 
 LOAD_GAS_TRANSPARENCY_SQL = FLOW_ROWS_SQL
+
+
+def point_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily use of firm capacity per point and direction: physical flow / firm technical capacity.
+
+    Both indicators are summed per (point, direction, UTC day) in one
+    aggregation; the ratio is null where the capacity is null or zero.
+    """
+    rows = flow_rows(spark, source_dir, ()).filter(F.col("indicator").isin("Physical Flow", "Firm Technical"))
+    value = F.col("value")
+    daily = rows.groupBy("pointkey", "directionkey", F.to_date("periodfrom").alias("day")).agg(
+        F.sum(F.when(F.col("indicator") == "Physical Flow", value)).alias("flow_kwh"),
+        F.sum(F.when(F.col("indicator") == "Firm Technical", value)).alias("firm_kwh"),
+    )
+    return daily.withColumn("utilisation", F.try_divide(F.col("flow_kwh"), F.when(F.col("firm_kwh") != 0, F.col("firm_kwh"))))
+
+
+POINT_UTILISATION_SQL = f"""
+WITH flows AS ({FLOW_ROWS_SQL})
+SELECT pointkey, directionkey, CAST(periodfrom AS DATE) AS day,
+       sum(CASE WHEN indicator = 'Physical Flow' THEN value END) AS flow_kwh,
+       sum(CASE WHEN indicator = 'Firm Technical' THEN value END) AS firm_kwh,
+       sum(CASE WHEN indicator = 'Physical Flow' THEN value END)
+         / nullif(sum(CASE WHEN indicator = 'Firm Technical' THEN value END), 0) AS utilisation
+FROM flows WHERE indicator IN ('Physical Flow', 'Firm Technical')
+GROUP BY 1, 2, 3
+"""

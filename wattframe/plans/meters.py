@@ -317,3 +317,22 @@ FROM consumption
 WHERE ts >= TIMESTAMP '2024-01-01 00:00:00' AND ts <= TIMESTAMP '2024-01-31 23:59:59.999999'
 GROUP BY 1, 2
 """
+
+
+def meter_daily_energy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy per meter and day: the sum of its readings' kWh and how many readings it had.
+
+    Partial aggregation before the shuffle keeps a meter that sends a large
+    share of all rows from landing in one task with all its rows.
+    """
+    rows = consumption(spark, source_dir)
+    return rows.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+        F.sum("power").alias("energy_kwh"), F.count(F.lit(1)).alias("n_readings"), F.count("power").alias("n_values")
+    )
+
+
+METER_DAILY_ENERGY_SQL = f"""
+WITH consumption AS ({CONSUMPTION_SQL})
+SELECT meter_id, CAST(ts AS DATE) AS day, sum(power) AS energy_kwh, count(*) AS n_readings, count(power) AS n_values
+FROM consumption GROUP BY 1, 2
+"""
