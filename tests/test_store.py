@@ -126,3 +126,13 @@ def test_gas_tables_are_routed_partitions(spark, sf001, scratch_dir):
     for indicator, table in gas.INDICATOR_TABLES.items():
         assert {r.indicator for r in parts[table].select("indicator").distinct().collect()} == {indicator}
     assert gas.load_gas_transparency(spark, sf001, store).count() == total
+
+
+def test_partitioned_merge_converts_a_plain_table(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    schema = "k string, month date, v int"
+    store.replace(spark.createDataFrame([("a", dt.date(2024, 1, 1), 1)], schema), "t")
+    batch = spark.createDataFrame([("b", dt.date(2024, 2, 1), 2)], schema)
+    store.merge(batch, "t", ["k"], [F.col("v").desc()], partition_by=["month"])
+    assert sorted(map(tuple, store.read("t").select("k", "v").collect())) == [("a", 1), ("b", 2)]
+    assert store.partition_values("t") == ["2024-01-01", "2024-02-01"]

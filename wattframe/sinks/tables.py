@@ -224,14 +224,17 @@ class TableStore:
     def _merge_partitions(self, batch, table, keys, order, part, sort_within) -> str:
         current = self.current_path(table)
         manifest = self._manifest(current) if current else None
-        if current is not None and manifest is None:
-            raise ValueError(f"table {table!r} is not a partition-managed table")
         partitions = dict(manifest["partitions"]) if manifest else {}
         # The distinct partition values of the batch: a short list (months), not data.
         touched = {_partition_key(r[0]) for r in batch.select(part).distinct().collect()}
         if not touched:
             return current or self._commit_partitions(table, batch.schema, partitions)
         candidates = batch
+        if current is not None and manifest is None:
+            # A table stored as a plain snapshot: merge all of it once, after
+            # which it is kept as partitions.
+            stored = self.read(table).withColumn(part, F.col(part).cast(batch.schema[part].dataType))
+            candidates = stored.select(*batch.columns).unionByName(batch)
         stored_paths = [partitions[k] for k in touched if k in partitions]
         if stored_paths:
             stored = self.spark.read.schema(batch.schema).parquet(*stored_paths)
