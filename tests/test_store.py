@@ -136,3 +136,12 @@ def test_partitioned_merge_converts_a_plain_table(spark, scratch_dir):
     store.merge(batch, "t", ["k"], [F.col("v").desc()], partition_by=["month"])
     assert sorted(map(tuple, store.read("t").select("k", "v").collect())) == [("a", 1), ("b", 2)]
     assert store.partition_values("t") == ["2024-01-01", "2024-02-01"]
+
+
+def test_append_ignores_nullability_differences(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    nested = "id int, g array<struct<x:double,y:double>>"
+    store.append(spark.createDataFrame([(1, [(1.0, 2.0)])], nested), "t")
+    again = spark.createDataFrame([(2, [(3.0, 4.0)])], nested).select("id", F.transform("g", lambda v: v).alias("g"))
+    store.append(again, "t")
+    assert store.read("t").count() == 2 and store.versions("t") == [1]

@@ -177,8 +177,11 @@ class TableStore:
             return self.replace(df, table, partition_by, sort_within)
         stored = self.read(table)
         stored_types = {f.name: f.dataType for f in stored.schema.fields}
+        # Types are compared without their nullability flags.
         changed = [
-            f.name for f in df.schema.fields if f.name in stored_types and stored_types[f.name] != f.dataType
+            f.name
+            for f in df.schema.fields
+            if f.name in stored_types and stored_types[f.name].simpleString() != f.dataType.simpleString()
         ]
         if changed:
             merged = union_by_name([stored, df])
@@ -302,9 +305,20 @@ def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
 _WIDER = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
 
 
+def _nullable(t: T.DataType) -> T.DataType:
+    """The same type with every field, element and value allowed to be null."""
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_nullable(t.elementType), True)
+    if isinstance(t, T.MapType):
+        return T.MapType(_nullable(t.keyType), _nullable(t.valueType), True)
+    return t
+
+
 def _widen(a: T.DataType, b: T.DataType) -> T.DataType:
-    if a == b:
-        return a
+    if a.simpleString() == b.simpleString():
+        return _nullable(a)
     if a in _WIDER and b in _WIDER:
         return _WIDER[max(_WIDER.index(a), _WIDER.index(b))]
     if {type(a), type(b)} <= {T.TimestampType, T.TimestampNTZType, T.DateType}:
