@@ -228,10 +228,14 @@ class TableStore:
         current = self.current_path(table)
         manifest = self._manifest(current) if current else None
         partitions = dict(manifest["partitions"]) if manifest else {}
-        # The distinct partition values of the batch: a short list (months), not data.
-        touched = {_partition_key(r[0]) for r in batch.select(part).distinct().collect()}
-        if not touched:
-            return current or self._commit_partitions(table, batch.schema, partitions)
+        # The distinct partition values of the batch (a short list, such as
+        # months) pick the stored partitions to merge with; a first load has
+        # none, so it needs no such pass.
+        touched = set()
+        if partitions:
+            touched = {_partition_key(r[0]) for r in batch.select(part).distinct().collect()}
+            if not touched:
+                return current
         candidates = batch
         if current is not None and manifest is None:
             # A table stored as a plain snapshot: merge all of it once, after
