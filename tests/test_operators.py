@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import json
 import os
+import time
 import zipfile
 
 import pytest
@@ -276,3 +277,21 @@ def test_find_columns_case_rules(spark):
     df = spark.createDataFrame([], "Laengengrad double, LAT double, latitude double, geometry string, Country string, xland string")
     rows = sorted(r.column_name for r in find_columns(spark, {"t": df}).collect())
     assert rows == ["Country", "Laengengrad", "geometry", "latitude"]
+
+
+def _always_busy(request, attempt):
+    # Made-up transport that is always rate limited.
+    return 429, None
+
+
+def test_fetch_backoff_and_throttle(spark):
+    reqs = spark.createDataFrame([("a",)], "url string").coalesce(1)
+    start = time.monotonic()
+    rows = fetch_requests(reqs, _always_busy, max_attempts=3, backoff="exponential", base_delay=0.2).collect()
+    waited = time.monotonic() - start
+    assert [r.attempt for r in sorted(rows, key=lambda r: r.attempt)] == [1, 2, 3]
+    assert waited >= 0.6  # 0.2 s, then 0.4 s between the three attempts
+    two = spark.createDataFrame([("a",), ("b",)], "url string").coalesce(1)
+    start = time.monotonic()
+    fetch_requests(two, _flaky, max_attempts=1, base_delay=0.0, rate_per_second=4).collect()
+    assert time.monotonic() - start >= 0.25
