@@ -41,3 +41,20 @@ def test_no_python_in_scalar_queries(spark, sf001):
 def test_generation_pivot_has_no_value_discovery_job(spark, sf001):
     plan = _plan(power_market.generation_mix(spark, sf001))
     assert "pivotfirst" in plan.lower() or "HashAggregate" in plan
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from wattframe.operators.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        dim = spark.range(10).withColumnRenamed("id", "k")
+        small = _plan(facts.join(broadcast_if_small(dim, max_rows=100), "k"))
+        large = _plan(facts.join(broadcast_if_small(dim, max_rows=5), "k"))
+        assert "BroadcastHashJoin" in small
+        assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
