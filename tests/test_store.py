@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +148,15 @@ def test_append_ignores_nullability_differences(spark, scratch_dir):
     again = spark.createDataFrame([(2, [(3.0, 4.0)])], nested).select("id", F.transform("g", lambda v: v).alias("g"))
     store.append(again, "t")
     assert store.read("t").count() == 2 and store.versions("t") == [1]
+
+
+def test_month_folders_are_globally_ordered(spark, sf001, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    meters.write_consumption_by_month(spark, sf001, store)
+    snapshot = store.current_path("consumption_by_month")
+    for folder in glob.glob(f"{snapshot}/month=*"):
+        keys = []
+        for part in sorted(f for f in os.listdir(folder) if f.endswith(".parquet")):
+            t = pq.read_table(os.path.join(folder, part), columns=["meter_id", "ts"])
+            keys.extend(zip(t.column("meter_id").to_pylist(), t.column("ts").to_pylist()))
+        assert keys == sorted(keys), folder
