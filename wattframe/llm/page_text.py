@@ -33,7 +33,10 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 SPACE = re.compile(r"\s+")
 # Elements whose content is no text of the page, up to their end tag.
-SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "object", "canvas"}
+SKIPPED = {
+    name: re.compile(f"</{name}(?=[\\s/>])", re.I)
+    for name in ("script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "object", "canvas")
+}
 # Elements that hold parts of a page, and those of them that never hold its main text.
 CONTAINERS = {"body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "table", "ul", "ol", "dl", "figure", "dialog", "menu"}
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button"}
@@ -56,7 +59,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
     out: list[tuple[str, bool, str]] = []
     stack: list[tuple[str, str, bool]] = [("", "", True)]
     held: list[str] = []
-    at, skip = 0, ""
+    at = 0
 
     def close() -> None:
         text = SPACE.sub(" ", references.unescape("".join(held))).strip()
@@ -64,17 +67,14 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
             out.append((stack[-1][1], stack[-1][2], text))
         held.clear()
 
-    for tag in TAG.finditer(page):
-        if not skip:
-            held.append(page[at : tag.start()])
+    while tag := TAG.search(page, at):
+        held.append(page[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if skip:
-            skip = "" if tag[1] and name == skip else skip
-        elif name in SKIPPED:
+        if name in SKIPPED:
             if not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(f"</{name}", re.I).search(page, at)
-                skip = name if end else ""
+                end = SKIPPED[name].search(page, at)
+                at = end.start() if end else len(page)
         elif name == "br":
             held.append(" ")
         elif name in CONTAINERS:
@@ -91,8 +91,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
                 stack.append((name, f"{stack[-1][1]}/{name}" + (f".{marks['class']}" if marks.get("class") else ""), free))
         elif name in BLOCKS:
             close()
-    if not skip:
-        held.append(page[at:])
+    held.append(page[at:])
     close()
     return out
 
@@ -114,15 +113,16 @@ def slot_of(sizes: Counter) -> str:
 def main_text(page: str | None, slots: list[str]) -> str:
     """The free blocks in the host's article slot, or in the page's own if that is missing here."""
     free = [(path, text) for path, usable, text in blocks(page or "") if usable]
-    named = [s for s in slots if s and any(path == s or path.startswith(f"{s}/") for path, _ in free)]
+    named = [s for s in slots if any(f"{path}/".startswith(f"{s}/") for path, _ in free)]
     if named:
-        slot = max(named, key=len)
+        # A slot within another one is part of the same article, unless the outer one is the whole page.
+        slot = min((s for s in named if f"{named[0]}/".startswith(f"{s}/") and not s.endswith("/body")), key=len, default=named[0])
     else:
         sizes = Counter()
         for path, text in free:
             sizes[path] += len(text)
         slot = slot_of(sizes)
-    return "\n\n".join(text for path, text in free if path == slot or path.startswith(f"{slot}/"))
+    return "\n\n".join(text for path, text in free if f"{path}/".startswith(f"{slot}/"))
 
 
 def containers(pages: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def containers(pages: DataFrame) -> DataFrame:
 
 
 def host_slots(pages: DataFrame) -> DataFrame:
-    """Each host's article slots: one for each template, ``host`` and ``slots``."""
+    """Each host's article slots, one for each class of containers, those with most text first: ``host`` and ``slots``."""
     found = containers(pages).groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("size").alias("size"), F.expr("bit_xor(page)").alias("vector"))
     host = Window.partitionBy("host")
     classes = found.withColumn("most", F.max("pages").over(host)).where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("most")))
@@ -152,10 +152,15 @@ def host_slots(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = [slot_of(Counter({p["path"]: p["size"] for p in paths})) for paths in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.string())], ["host", "slot"])
-
-    return listed.select("host", "paths").mapInArrow(choose, "host string, slot string").where("slot <> ''").groupBy("host").agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+            sizes = [Counter({p["path"]: p["size"] for p in paths}) for paths in batch.column(2).to_pylist()]
+            slots = [slot_of(s) for s in sizes]
+            # Free text in the slot of an average page that has it.
+            held = [sum(n for path, n in s.items() if f"{path}/".startswith(f"{slot}/")) / pages for s, slot, pages in zip(sizes, slots, batch.column(1).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.string()), pa.array(held, pa.float64())], ["host", "slot", "held"])
+
+    chosen = listed.select("host", "pages", "paths").mapInArrow(choose, "host string, slot string, held double").where("slot <> ''")
+    ranked = F.sort_array(F.collect_list(F.struct("held", "slot")), asc=False)
+    return chosen.groupBy("host").agg(F.transform(ranked, lambda s: s["slot"]).alias("slots"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
