@@ -102,9 +102,10 @@ def test_building_typology_fills_merged_cells(spark):
     pad = [None] * 51
     row1 = pad + [std, "EFH_A", "EFH", "EFH_A", "K1", "1958 ... 1968", "A01", "H1"] + [1.0] * 16
     row2 = pad + [None, None, None, None, "K2", None, "A12", "H2"] + [2.0] * 16
-    sheet = [["title"]] + [[None]] * 13 + [row1, row2]
+    titles = pad + ["Method", "Variant class", "Type class", "Type", "Key", "Age", "Variant", "Heating"] + [f"Value {i} (kWh)" for i in range(16)]
+    sheet = [["title"]] + [[None]] * 12 + [titles, row1, row2]
     book = build_xlsx({"DE Tables & Charts": sheet})
     cells = scan_workbooks(spark.createDataFrame([("t.xlsx", bytearray(book))], "path string, content binary"))
-    rows = publishers.building_typology(cells).orderBy("Kombination_ID").collect()
-    assert [r.IWU_ID for r in rows] == ["EFH_1958-1968_Unsaniert_Gas_A", "EFH_1958-1968_Saniert_Bio_A"]
-    assert rows[1]["Baualtersklasse_von"] == dt.date(1958, 1, 1) and rows[1]["Baualtersklasse_bis"] == dt.date(1968, 1, 1)
+    rows = publishers.building_typology(cells).orderBy("Key").collect()
+    assert [r.type_id for r in rows] == ["EFH_1958-1968_Unsaniert_Gas_A", "EFH_1958-1968_Saniert_Bio_A"]
+    assert rows[1]["year_from"] == dt.date(1958, 1, 1) and rows[1]["year_to"] == dt.date(1968, 1, 1)

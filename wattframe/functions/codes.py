@@ -17,7 +17,7 @@ COUNTRY_CODES = {
     "belgium": "BE",
     "slovenia": "SI",
     "denmark": "DK",
-    "czech": "CZ",
+    "czech_republic": "CZ",
 }
 
 

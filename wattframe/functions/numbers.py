@@ -27,7 +27,7 @@ def parse_number(c, decimal: str = ".", thousands: str | None = None, strip: tup
         s = F.replace(s, F.lit(thousands), F.lit(""))
     if decimal != ".":
         s = F.replace(s, F.lit(decimal), F.lit("."))
-    s = F.regexp_replace(s, r"\s+", "")
+    s = F.regexp_replace(s, r"^\s+|\s+$", "")
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 

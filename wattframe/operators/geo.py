@@ -203,6 +203,9 @@ def coverage_hull(points: DataFrame, keys: Sequence[str], x: str = "x", y: str =
     keys = list(keys)
     candidates = points.groupBy(*keys, y).agg(F.min(x).alias("_xmin"), F.max(x).alias("_xmax"))
     candidates = candidates.select(*keys, F.explode(F.array_distinct(F.array("_xmin", "_xmax"))).alias(x), y)
+    # Of points on one horizontal line, all belong to the hull, not just the ends.
+    level = points.withColumn("_one_row", F.min(y).over(Window.partitionBy(*keys)) == F.max(y).over(Window.partitionBy(*keys)))
+    candidates = candidates.unionByName(level.filter("_one_row").select(*keys, x, y)).distinct()
 
     def hull(pdf: pd.DataFrame) -> pd.DataFrame:
         ring = _convex_hull(pdf[[x, y]].to_numpy(dtype=float))

@@ -46,9 +46,14 @@ def version_order() -> list[Column]:
 
 
 def normalize_flows(raw: DataFrame) -> DataFrame:
-    """Lower-case column names and direction keys; other values as given."""
+    """Lower-case column names and direction keys; other values as given.
+
+    Known columns come first, null where a release lacks them; new ones follow.
+    """
     df = raw.toDF(*[c.lower() for c in raw.columns])
-    return df.withColumn("directionkey", F.lower("directionkey")).select(*FLOW_COLUMNS)
+    missing = {c: F.lit(None).cast("double" if c == "value" else "string") for c in FLOW_COLUMNS if c not in df.columns}
+    df = df.withColumns(missing).withColumn("directionkey", F.lower("directionkey"))
+    return df.select(*FLOW_COLUMNS, *(c for c in df.columns if c not in FLOW_COLUMNS))
 
 
 def flow_rows(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:

@@ -36,7 +36,10 @@ def align_rates(prices: DataFrame, rates: DataFrame, rate_col: str, directions=(
 
 
 def month_start_rates(rates: DataFrame, rate_col: str) -> DataFrame:
-    """Each month start, from the first rate's month to the last's, takes the first rate on or after it."""
+    """Each month start, from the first rate's month to the last's, takes the first rate on or after it.
+
+    A month whose first rate is null takes over the month before.
+    """
     bounds = rates.agg(F.trunc(F.min("date"), "month").alias("lo"), F.trunc(F.max("date"), "month").alias("hi"))
     starts = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("date"))
     marked = rates.select("date", F.col(rate_col).alias("_rate"), F.lit(0).alias("_is_start")).unionByName(
@@ -45,7 +48,8 @@ def month_start_rates(rates: DataFrame, rate_col: str) -> DataFrame:
     w = Window.partitionBy(F.lit(1)).orderBy(F.col("date").desc(), F.col("_is_start").asc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    filled = marked.withColumn("_next", F.last("_rate", ignorenulls=True).over(w))
+    quoted = F.when(F.col("_is_start") == 0, F.struct("_rate"))
+    filled = marked.withColumn("_next", F.last(quoted, ignorenulls=True).over(w)["_rate"])
     starts_only = filled.filter(F.col("_is_start") == 1).select("date", F.col("_next").alias(rate_col))
     return fill_gaps(starts_only.withColumn("_series", F.lit(1)), [rate_col], ["_series"], "date", ["forward"]).drop("_series")
 

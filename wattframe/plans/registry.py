@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattframe.operators.catalog import check_primary_key
-from wattframe.session import dataset_store_root, read_table
+from wattframe.session import dataset_store_root, ensure_utc, read_table
 from wattframe.sinks.tables import TableStore, keep_best
 
 UNIT_KEY = "EinheitMastrNummer"
@@ -56,7 +56,7 @@ def order_limit(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), UNIT_KEY, "Energietraeger", "Bruttoleistung")
 
 
-# SQL body of the published table function; it reads the session view ``units``.
+# SQL body of the published table function; it names the files, so each call lists them anew.
 CAPACITY_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}()
 RETURNS TABLE (year BIGINT, country STRING, technology STRING, total_production DOUBLE)
@@ -66,7 +66,7 @@ RETURN
          Land AS country, Energietraeger AS technology, sum(Bruttoleistung) AS total_production
   FROM (
     SELECT *, row_number() OVER (PARTITION BY EinheitMastrNummer ORDER BY DatumLetzteAktualisierung DESC) AS rn
-    FROM units
+    FROM parquet.`{path}`
   ) WHERE rn = 1
   GROUP BY 1, 2, 3
   ORDER BY year ASC NULLS LAST, country ASC NULLS LAST, technology ASC NULLS LAST
@@ -76,11 +76,11 @@ RETURN
 def register_table_function(spark: SparkSession, source_dir: str, name: str = TABLE_FUNCTION_NAME) -> DataFrame:
     """Publish the capacity summary as a SQL table function and call it.
 
-    The function reads the session view ``units`` at each call, so it reflects
-    whatever that view points at when it is called.
+    The function reads the units table at each call, so it sees rows added after
+    it was registered.
     """
-    read_table(spark, source_dir, "units").createOrReplaceTempView("units")
-    spark.sql(CAPACITY_FUNCTION_SQL.format(name=name))
+    ensure_utc(spark)
+    spark.sql(CAPACITY_FUNCTION_SQL.format(name=name, path=f"{source_dir.rstrip('/')}/units.parquet"))
     return spark.sql(f"SELECT * FROM {name}()")
 
 
@@ -112,14 +112,14 @@ def coerce_by_name(df: DataFrame, pattern: str = DATE_COLUMNS_PATTERN) -> DataFr
 def registry_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     units = read_table(spark, source_dir, "units").distinct()
     typed = coerce_by_name(units).withColumn("table_name", F.regexp_replace("shard", r"_[0-9]+\.xml$", ""))
-    return typed.select(*REGISTRY_COLUMNS)
+    return typed.select(*REGISTRY_COLUMNS, *(c for c in typed.columns if c not in (*REGISTRY_COLUMNS, "shard")))
 
 
 def load_unit_registry(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Append the shards to one table per file prefix and record primary-key violations.
+    """Store the shards of a release by file prefix and record primary-key violations.
 
-    The rows are written once, partitioned by table name; a later release that
-    adds a column is absorbed by the schema-merging append.
+    The rows are written once, partitioned by table name, and replace the release
+    stored before. All of the release's columns are kept; the known ones are returned.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "registry"))
     rows = registry_rows(spark, source_dir)

@@ -83,6 +83,9 @@ def dataset_store_root(spark: SparkSession, source_dir: str, dataset: str = "raw
     merge into one table. ``spark.wattframe.store.dir`` overrides the shared folder.
     """
     base = os.path.basename(source_dir.rstrip("/")) or "root"
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The file system names the folder in full, whatever the working directory.
+    tag = hashlib.sha1(files.makeQualified(path).toString().removeprefix("file:").encode()).hexdigest()[:10]
     warehouse = spark.conf.get("spark.wattframe.store.dir", None) or shared_dir(spark)
     return f"{warehouse}/wattframe-{STORE_LAYOUT}/{dataset}/{base}-{tag}"

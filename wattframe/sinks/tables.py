@@ -147,16 +147,14 @@ class TableStore:
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
-        global_order: bool = False,
     ) -> str:
         """Write ``df`` as the next snapshot of ``table`` and return its path.
 
-        ``global_order`` makes the files of each partition folder, read in part
-        order, one sorted sequence (range partitioning, which samples the data
-        first); otherwise each file is sorted on its own.
+        With ``sort_within``, the files of each partition folder, read in part
+        order, are one sorted sequence.
         """
         path = self._next_path(table)
-        _write(df, path, "overwrite", partition_by, sort_within, cluster_by, global_order)
+        _write(df, path, "overwrite", partition_by, sort_within, cluster_by)
         return path
 
     def append(
@@ -220,8 +218,7 @@ class TableStore:
             return self._merge_partitions(batch, table, keys, order, partition_by[0], sort_within)
         if not self.exists(table):
             return self.replace(keep_best(batch, keys, order), table, partition_by, sort_within)
-        stored = self.read(table).select(*batch.columns)
-        merged = keep_best(stored.unionByName(batch), keys, order)
+        merged = keep_best(union_by_name([self.read(table), batch]), keys, order)
         return self.replace(merged, table, partition_by, sort_within)
 
     def _merge_partitions(self, batch, table, keys, order, part, sort_within) -> str:
@@ -231,26 +228,32 @@ class TableStore:
         # The distinct partition values of the batch (a short list, such as
         # months) pick the stored partitions to merge with; a first load has
         # none, so it needs no such pass.
-        touched = set()
+        touched, schema = set(), batch.schema
         if partitions:
+            held = self.read(table)
+            schema = union_by_name([held.limit(0), batch.limit(0)]).schema
             touched = {_partition_key(r[0]) for r in batch.select(part).distinct().collect()}
             if not touched:
                 return current
+            kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
+            if any(kinds[f.name] != f.dataType.simpleString() for f in held.schema.fields):
+                touched |= set(partitions)  # a widened column is rewritten everywhere
         candidates = batch
         if current is not None and manifest is None:
             # A table stored as a plain snapshot: merge all of it once, after
             # which it is kept as partitions.
             stored = self.read(table).withColumn(part, F.col(part).cast(batch.schema[part].dataType))
-            candidates = stored.select(*batch.columns).unionByName(batch)
+            candidates = union_by_name([stored, batch])
+            schema = candidates.schema
         stored_paths = [partitions[k] for k in touched if k in partitions]
         if stored_paths:
-            stored = self.spark.read.schema(batch.schema).parquet(*stored_paths)
-            candidates = stored.select(*batch.columns).unionByName(batch)
+            stored = self.spark.read.schema(held.schema).parquet(*stored_paths)
+            candidates = union_by_name([stored, batch])
         merged = keep_best(candidates, keys, order).withColumn(PART_COLUMN, F.col(part))
         run = self._next_run(table)
-        # Hashing on (partition, sort keys) spreads a large partition and a hot
-        # key over many tasks; each file is sorted for row-group statistics.
-        merged = merged.repartition(F.col(PART_COLUMN), *[F.col(c) for c in sort_within])
+        # Ranges of (partition, sort keys) give each task one or two partitions to
+        # write, and a large partition or a hot key several tasks.
+        merged = merged.repartitionByRange(F.col(PART_COLUMN), *[F.col(c) for c in sort_within])
         merged = merged.sortWithinPartitions(PART_COLUMN, *sort_within)
         merged.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(run)
         fs, hpath, jvm = self._fs(run)
@@ -259,7 +262,7 @@ class TableStore:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(f"{PART_COLUMN}="):
                 partitions[unescape(name[len(PART_COLUMN) + 1:])] = f"{run}/{name}"
-        return self._commit_partitions(table, batch.schema, partitions)
+        return self._commit_partitions(table, schema, partitions)
 
     def _next_run(self, table: str) -> str:
         fs, _, jvm = self._fs(self.table_path(table))
@@ -276,17 +279,13 @@ class TableStore:
         return snapshot
 
 
-def _write(df, path, mode, partition_by, sort_within, cluster_by, global_order=False) -> None:
+def _write(df, path, mode, partition_by, sort_within, cluster_by) -> None:
     keys = [F.col(c) for c in (*partition_by, *sort_within)]
-    if sort_within and global_order:
+    if sort_within:
         # Range partitioning on (partition, sort keys): every task writes one
         # contiguous, sorted slice, so the files of a folder, in part order, are
         # globally sorted. A large partition or a hot key spans many tasks.
         df = df.repartitionByRange(*keys).sortWithinPartitions(*partition_by, *sort_within)
-    elif sort_within:
-        # Hashing on the sort keys as well spreads a large partition and a hot
-        # key over many tasks; each file is sorted for row-group statistics.
-        df = df.repartition(*keys).sortWithinPartitions(*partition_by, *sort_within)
     elif partition_by:
         # One shuffle on the partition columns plus cluster keys.
         df = df.repartition(*[F.col(c) for c in (*partition_by, *cluster_by)])

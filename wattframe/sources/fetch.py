@@ -58,7 +58,7 @@ def fetch_requests(
                         status, body = transport(request, attempt)
                         error = None
                     except Exception as exc:  # a transport failure is recorded, not raised
-                        status, body, error = -1, None, repr(exc)[:500]
+                        status, body, error = -1, None, repr(exc)
                     out.append((request[key], attempt, int(status), body, error))
                     if status not in retry and error is None:
                         break
