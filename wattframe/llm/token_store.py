@@ -8,7 +8,9 @@ fingerprint per document, so reading one document costs a constant number of ste
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -22,6 +24,7 @@ from tokenizers import Tokenizer
 
 from wattframe.llm.pieces import encode_texts, text_groups
 from wattframe.llm.shared import documents
+from wattframe.llm.word_bpe import WordEncoder
 from wattframe.session import shared_dir
 from wattframe.workers import ship_by_value
 
@@ -129,14 +132,13 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         width = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         end, part, shard = end_id.to_bytes(4, "little"), TaskContext.get().partitionId(), 0
 
-        def encode(pieces: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        def encode_words(words: list[str]) -> list[bytes]:
+            return [struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) for tokens in map(tokenizer.model.tokenize, words)]
 
+        encode = WordEncoder(json.loads(definition.value), encode_words).encode
         known: dict[str, bytes] = {}
         doc_ids, texts, size = [], [], 0
         for batch in batches:

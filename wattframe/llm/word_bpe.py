@@ -12,7 +12,7 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from wattframe.llm.pieces import encode_texts, text_groups
+from wattframe.llm.pieces import KNOWN_PIECES, encode_texts, text_groups
 from wattframe.llm.shared import documents
 from wattframe.workers import ship_by_value
 
@@ -38,22 +38,56 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-class WordBpe:
+class WordEncoder:
+    """Cuts text into words by a tokenizer's JSON definition and encodes each distinct word once.
+
+    ``encode_words`` gives the packed ids of words that are spelled in the vocabulary's letters.
+    """
+
+    def __init__(self, spec: dict, encode_words: Callable[[list[str]], list[bytes]]) -> None:
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.letters = byte_letters()
+        self.encode_words = encode_words
+        self.known: dict[str, bytes] = {}
+
+    def split(self, piece: str) -> list[str | int]:
+        """Words of a piece, and the ids of special tokens between them."""
+        parts: list[str | int] = []
+        for part in self.specials.split(piece) if any(map(piece.__contains__, self.special)) else [piece]:
+            if part in self.special:
+                parts.append(self.special[part])
+                continue
+            if not part.isascii():
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            parts += self.words.findall(part.lower())
+        return parts
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece of text as packed little-endian unsigned 32-bit integers."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        plans = [self.split(piece) for piece in pieces]
+        new = [word for word in set().union(*plans).difference(self.known) if isinstance(word, str)]
+        spelled = ["".join(map(self.letters.__getitem__, word.encode("utf-8", "replace"))) for word in new]
+        self.known.update(zip(new, self.encode_words(spelled), strict=True))
+        return [b"".join([self.known[p] if isinstance(p, str) else p.to_bytes(4, "little") for p in plan]) for plan in plans]
+
+
+class WordBpe(WordEncoder):
     """A byte-level BPE vocabulary whose tokens may end in a word-end suffix, from a tokenizer's JSON."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
+        super().__init__(spec, self.merge_words)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
         self.ids = model["vocab"]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
         for name, i in [*self.ids.items(), *self.special.items()]:
             self.names[i] = name
-        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.letters = byte_letters()
         self.longest = max(len(name.removesuffix(self.suffix)) for name in self.ids)
 
         n = len(self.names)
@@ -156,8 +190,10 @@ class WordBpe:
                     heapq.heappush(heap, c)
         return [i for i in ids if i >= 0]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word, spelled in the vocabulary's letters."""
+        if not words:
+            return []
         guesses = [self.guess(w) for w in words]
         flat = np.fromiter((t for g in guesses for t in g), np.int64)
         owner = np.repeat(np.arange(len(guesses)), [len(g) for g in guesses])
@@ -173,23 +209,6 @@ class WordBpe:
         packed, at = np.fromiter((t for g in guesses for t in g), "<u4").tobytes(), 0
         return [packed[at : (at := at + n)] for n in lengths]
 
-    def encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece of text as packed little-endian unsigned 32-bit integers."""
-        words: dict[str, int] = {}
-        plans: list[list[int]] = []  # word numbers, or special ids as negative values
-        for piece in pieces:
-            plan: list[int] = []
-            for part in self.specials.split(piece) if self.specials else [piece]:
-                if part in self.special:
-                    plan.append(-1 - self.special[part])
-                    continue
-                if not part.isascii():
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-                plan += [words.setdefault(word, len(words)) for word in self.words.findall(part.lower())]
-            plans.append(plan)
-        packed = self.encode_words(["".join(map(self.letters.__getitem__, w.encode("utf-8", "replace"))) for w in words])
-        return [packed[p[0]] if len(p) == 1 and p[0] >= 0 else b"".join(packed[w] if w >= 0 else (-1 - w).to_bytes(4, "little") for w in p) for p in plans]
-
     def decode(self, packed: bytes) -> str:
         """Token names with a space between them, special tokens included: this vocabulary has no decoder of its own."""
         return " ".join(map(self.names.__getitem__, np.frombuffer(packed, "<u4").tolist()))
