@@ -19,7 +19,7 @@ def test_routed_tables_and_orphans(spark, odd, scratch_dir):
     known = raw_bids[raw_bids.auctionId.isin(set(raw_auctions.id)) & (raw_bids.horizon.str.lower() != "intraday")]
     assert routes == {"bids_" + h.lower() for h in known.horizon.unique()}
     assert loaded.count() == len(known)
-    daily = auctions.read_bids(store, "bids_daily").count()
+    daily = store.read("bids_daily").count()
     assert daily == loaded.filter("table_name = 'bids_daily'").count()
     orphans = raw_bids[~raw_bids.auctionId.isin(set(raw_auctions.id))]
     assert store.read("bids_without_auction").count() == len(orphans)

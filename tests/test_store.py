@@ -124,7 +124,7 @@ def test_gas_tables_are_routed_partitions(spark, sf001, scratch_dir):
     store = TableStore(spark, scratch_dir)
     everything = gas.load_gas_transparency(spark, sf001, store)
     total = everything.count()
-    parts = {t: gas.read_flow_table(store, t) for t in gas.INDICATOR_TABLES.values()}
+    parts = {t: store.read(t).select(*gas.FLOW_COLUMNS) for t in gas.INDICATOR_TABLES.values()}
     assert sum(df.count() for df in parts.values()) == total
     for indicator, table in gas.INDICATOR_TABLES.items():
         assert {r.indicator for r in parts[table].select("indicator").distinct().collect()} == {indicator}

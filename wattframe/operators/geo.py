@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattframe.functions.geometry import bounding_box, centroid, strictly_within_sql
-from wattframe.operators.joins import broadcast_if_small
 from wattframe.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -44,9 +43,9 @@ def point_in_polygon(
 
     A point on an edge or vertex is outside; holes are outside. A point inside
     nested regions matches every level. ``points`` should already be distinct.
+    Every tile carries its polygon, so Spark picks the join from sizes in bytes.
     """
     tiles = tile_grid(polygons, geometry, step)
-    tiles = broadcast_if_small(tiles)
     pts = points.withColumn("tx", F.floor(F.col(x) / step).cast("int")).withColumn("ty", F.floor(F.col(y) / step).cast("int"))
     pairs = pts.join(tiles, ["tx", "ty"], "inner").filter(
         (F.col(x) > F.col("_box.xmin")) & (F.col(x) < F.col("_box.xmax"))
@@ -119,49 +118,33 @@ def simplify_vertices(regions: DataFrame, key: str, tolerance: float, geometry:
 
     Rings left with fewer than 4 vertices are dropped (a polygon whose outer
     ring drops is dropped with its holes); positions are renumbered from 0 in
-    the simplified geometry. Only one ring at a time is handled in Python.
+    the simplified geometry. Only one region at a time is handled in Python.
     """
-    rings = regions.select(key, F.posexplode(geometry).alias("polygon_in", "poly")).select(
-        key, "polygon_in", F.posexplode("poly").alias("ring_in", "ring")
-    ).select(
-        key, "polygon_in", "ring_in",
-        F.transform("ring", lambda v: v["x"]).alias("xs"), F.transform("ring", lambda v: v["y"]).alias("ys"),
-    )
+
+    def axis(name: str):
+        return F.transform(geometry, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, lambda v: v[name])))
+
+    def kept_rings(polygon_xs, polygon_ys):
+        for number, ring in enumerate(zip(polygon_xs, polygon_ys, strict=True)):
+            xs, ys = (np.asarray(values, dtype=float) for values in ring)
+            kept = douglas_peucker(xs, ys, tolerance)
+            if len(kept) >= 4:
+                yield xs[kept], ys[kept]
+            elif number == 0:
+                return
 
     def simplify(batches):
         for pdf in batches:
-            out = {key: [], "polygon_in": [], "ring_in": [], "vertex_no": [], "x": [], "y": []}
-            for row in pdf.itertuples(index=False):
-                xs, ys = np.asarray(row.xs, dtype=float), np.asarray(row.ys, dtype=float)
-                kept = douglas_peucker(xs, ys, tolerance)
-                if len(kept) < 4:
-                    continue
-                for pos, idx in enumerate(kept):
-                    out[key].append(getattr(row, key))
-                    out["polygon_in"].append(row.polygon_in)
-                    out["ring_in"].append(row.ring_in)
-                    out["vertex_no"].append(pos)
-                    out["x"].append(float(xs[idx]))
-                    out["y"].append(float(ys[idx]))
-            yield pd.DataFrame(out)
-
-    schema = f"{key} string, polygon_in int, ring_in int, vertex_no int, x double, y double"
-    kept = rings.mapInPandas(simplify, schema)
-    ring_ids = kept.select(key, "polygon_in", "ring_in").distinct()
-    ring_ids = ring_ids.join(
-        ring_ids.filter("ring_in = 0").select(key, "polygon_in"), [key, "polygon_in"], "left_semi"
-    )
-    numbered = ring_ids.withColumn(
-        "polygon_no", F.dense_rank().over(Window.partitionBy(key).orderBy("polygon_in")) - 1
-    ).withColumn("ring_no", F.row_number().over(Window.partitionBy(key, "polygon_in").orderBy("ring_in")) - 1)
-    return kept.join(numbered, [key, "polygon_in", "ring_in"], "inner").select(
-        key,
-        F.col("polygon_no").cast("int").alias("polygon_no"),
-        F.col("ring_no").cast("int").alias("ring_no"),
-        "vertex_no",
-        "x",
-        "y",
-    )
+            rows = []
+            for region, region_xs, region_ys in pdf.itertuples(index=False, name=None):
+                polygons = [[*kept_rings(*polygon)] for polygon in zip(region_xs, region_ys, strict=True)]
+                for polygon_no, rings in enumerate(filter(None, polygons)):
+                    for ring_no, ring in enumerate(rings):
+                        rows += [(region, polygon_no, ring_no, i, x, y) for i, (x, y) in enumerate(zip(*ring, strict=True))]
+            yield pd.DataFrame(rows, columns=[key, "polygon_no", "ring_no", "vertex_no", "x", "y"])
+
+    shapes = regions.filter(F.col(geometry).isNotNull()).select(key, axis("x").alias("xs"), axis("y").alias("ys"))
+    return shapes.mapInPandas(simplify, f"{key} string, polygon_no int, ring_no int, vertex_no int, x double, y double")
 
 
 # ------------------------------------------------------------ hulls

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattframe.functions.times import time_bucket
 from wattframe.session import dataset_store_root, read_table
-from wattframe.sinks.tables import TableStore
+from wattframe.sinks.tables import TableStore, write_routed
 
 BID_COLUMNS = (
     "auctionId", "date", "horizon", "participant", "quantity", "price", "resoldQuantity", "productMinutesDelivered",
@@ -44,12 +44,12 @@ def load_border_auctions(spark: SparkSession, source_dir: str, store: TableStore
     """Write the auctions (no intraday), the bids routed to one table per horizon, and the orphan bids.
 
     The bids are written once, partitioned by their target table name; each
-    ``bids_<horizon>`` table is a partition of that write.
+    ``bids_<horizon>`` table of the store is a partition of that write.
     """
     store = _store(spark, source_dir, store)
     auctions = read_table(spark, source_dir, "auctions").filter(F.lower("horizon") != "intraday")
     store.replace(auctions, "auctions")
-    store.replace(loaded_bids(spark, source_dir), "bids", partition_by=["table_name"])
+    write_routed(store, loaded_bids(spark, source_dir), "bids", "table_name")
     store.replace(bids_without_auction(spark, source_dir), "bids_without_auction")
     return store.read("bids").select(
         "table_name", "auctionId", "date", "horizon", "corridor", "participant", "quantity", "price",
@@ -57,11 +57,6 @@ def load_border_auctions(spark: SparkSession, source_dir: str, store: TableStore
     )
 
 
-def read_bids(store: TableStore, horizon_table: str) -> DataFrame:
-    """One routed bids table, e.g. ``bids_daily`` (a partition of the bids write)."""
-    return store.read("bids").filter(F.col("table_name") == horizon_table)
-
-
 def auction_price(
     spark: SparkSession,
     source_dir: str,
@@ -83,10 +78,7 @@ def auction_price(
 
 def resold_bid_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct daily and monthly bids whose resold quantity is set and not zero."""
-    bids = loaded_bids(spark, source_dir)
-    daily = bids.filter(F.col("table_name") == "bids_daily")
-    monthly = bids.filter(F.col("table_name") == "bids_monthly")
-    both = daily.union(monthly).distinct()
+    both = loaded_bids(spark, source_dir).filter(F.col("table_name").isin("bids_daily", "bids_monthly")).distinct()
     return both.agg(
         F.count(F.when(F.col("resoldQuantity").isNotNull() & (F.col("resoldQuantity") != 0), 1)).alias("resold_bids")
     )

@@ -76,24 +76,21 @@ def load_gas_transparency(spark: SparkSession, source_dir: str, store: TableStor
 
     All three live in one store table ``flows`` partitioned by (table, month of
     ``periodfrom``): the raw records are scanned and de-duplicated once, a load
-    rewrites only the (table, month) partitions it brings rows for, and each
-    table is read through its own partitions (``read_flow_table``). The version
+    rewrites only the (table, month) partitions it brings rows for, and the
+    store lists each table by its name, over its own partitions. The version
     rule makes a repeated load change nothing and lets a newer version replace
-    the stored one. Returns the rows of all three tables.
+    the stored one. Records of an indicator without a table go to
+    ``other_indicators``. Returns the rows of the three tables.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "gas"))
     table = F.create_map(*[F.lit(x) for kv in INDICATOR_TABLES.items() for x in kv])[F.col("indicator")]
-    batch = normalize_flows(read_table(spark, source_dir, "gas_flows")).filter(table.isNotNull()).withColumn(
+    table = F.coalesce(table, F.lit("other_indicators"))
+    batch = normalize_flows(read_table(spark, source_dir, "gas_flows")).withColumn(
         "part", F.concat_ws("|", table, F.trunc(F.to_date("periodfrom"), "month").cast("string"))
     )
     store.merge(batch, "flows", FLOW_KEYS, version_order(), partition_by=["part"], sort_within=["operatorkey", "pointkey", "periodfrom"])
-    return store.read("flows").select(*FLOW_COLUMNS)
-
-
-def read_flow_table(store: TableStore, table: str) -> DataFrame:
-    """One of physical_flow, allocation or firm_technical: only its partitions are read."""
-    parts = [p for p in store.partition_values("flows") if p.split("|", 1)[0] == table]
-    return store.read("flows", partitions=parts).select(*FLOW_COLUMNS)
+    store.publish("flows", "part", lambda part: part.split("|", 1)[0])
+    return store.read("flows").filter(F.col("indicator").isin(*INDICATOR_TABLES)).select(*FLOW_COLUMNS)
 
 
 def _in_range(df: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:

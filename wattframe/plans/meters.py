@@ -150,12 +150,17 @@ def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def meter_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys (meter_id, ts) that arrive more than once, and whether their values disagree."""
+    """Keys (meter_id, ts) that arrive more than once, and whether their values disagree.
+
+    A key has few distinct values and files, so sets of them are combined before the
+    shuffle; distinct counts would copy every reading once per counted column.
+    """
     rows = parse_readings(read_table(spark, source_dir, "meter_readings"))
     grouped = rows.groupBy("meter_id", "ts").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        (F.count_distinct("power") + F.max(F.col("power").isNull().cast("int"))).alias("n_values"),
-        F.count_distinct("file_name").alias("n_files"),
+        # Adding 0 makes -0.0 and 0.0 one value.
+        (F.size(F.collect_set(F.col("power") + F.lit(0.0))) + F.max(F.col("power").isNull().cast("int"))).alias("n_values"),
+        F.size(F.collect_set("file_name")).cast("long").alias("n_files"),
     )
     return grouped.filter("n_rows > 1").select(
         "meter_id",

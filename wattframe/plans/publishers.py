@@ -107,14 +107,18 @@ def appliance_loads(spark: SparkSession, root: str, columns: Sequence[str]) -> D
 
 # ------------------------------------------------------------ national capacities
 def national_capacity(files: DataFrame, numeric: Sequence[str] = ("year", "capacity")) -> DataFrame:
-    """Rows of a comma-separated capacity table with header; ``numeric`` columns as numbers."""
+    """Rows of comma-separated capacity tables with headers; ``numeric`` columns as numbers.
+
+    The result has the columns of all files, null where a row's file lacks them.
+    """
     lines = file_lines(files, encoding="UTF-8", sep="\n", keep=("path",)).withColumn("line", F.regexp_replace("line", "\r$", ""))
     rows = scan_csv_preamble(lines, 0, sep=",", quote='"')
-    names = [r.names for r in rows.select("names").limit(1).collect()]
+    headers = rows.select("names").distinct().select(F.posexplode("names").alias("at", "name"))
+    names = [r.name for r in headers.groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
     if not names:
         return rows.limit(0)
     out = []
-    for n in names[0]:
+    for n in names:
         value = field("names", "fields", n)
         out.append((parse_number(value) if n in numeric else F.when(value != "", value)).alias(n))
     return rows.select(*out)

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from wattframe.operators.catalog import check_primary_key
 from wattframe.session import dataset_store_root, ensure_utc, read_table
-from wattframe.sinks.tables import TableStore, keep_best
+from wattframe.sinks.tables import TableStore, keep_best, write_routed
 
 UNIT_KEY = "EinheitMastrNummer"
 TABLE_FUNCTION_NAME = "national_generation_year_country"
@@ -123,7 +123,7 @@ def load_unit_registry(spark: SparkSession, source_dir: str, store: TableStore |
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "registry"))
     rows = registry_rows(spark, source_dir)
-    store.replace(rows, "units", partition_by=["table_name"])
+    write_routed(store, rows, "units", "table_name")
     stored = store.read("units")
     store.replace(check_primary_key(stored, [UNIT_KEY], group_by=["table_name"]), "primary_key_violations")
     return stored.select(*REGISTRY_COLUMNS)

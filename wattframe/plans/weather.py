@@ -68,13 +68,9 @@ def cell_regions(cell_table: DataFrame, region_table: DataFrame) -> DataFrame:
     return point_in_polygon(distinct_cells, region_table.select("nuts_id", "geometry")).select(*CELL, "nuts_id")
 
 
-def regional_means(cell_table: DataFrame, mapping: DataFrame, broadcast: bool = True) -> DataFrame:
-    """Unweighted mean per (time, region) of every numeric column, coordinates included.
-
-    ``broadcast`` ships a stored (cheap to count) mapping after a size check;
-    otherwise adaptive execution decides from the mapping's measured size.
-    """
-    joined = cell_table.join(broadcast_if_small(mapping) if broadcast else mapping, CELL, "inner")
+def regional_means(cell_table: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Unweighted mean per (time, region) of every numeric column, coordinates included."""
+    joined = cell_table.join(broadcast_if_small(mapping), CELL, "inner")
     measures = [c for c in MEASURES if c in cell_table.columns]
     return joined.groupBy("time", "nuts_id").agg(
         *[F.avg(c).alias(c) for c in ("latitude", "longitude", *measures)]
@@ -100,16 +96,18 @@ def regional_temperature(
     end: str = "2024-06-30 23:00:00",
     width: str = "1 day",
 ) -> DataFrame:
-    """Mean air temperature (°C) of one region per bucket, from its hourly regional means."""
-    cell_table = cells(spark, source_dir).filter(
-        (F.col("time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("time") <= F.lit(end).cast("timestamp_ntz"))
-    )
+    """Mean air temperature (°C) of one region per bucket, from its hourly means.
+
+    Only the range's times, coordinates and temperatures are read. Of repeated
+    rows of a cell and hour the highest temperature counts, as in the cell table.
+    """
+    low, high = (F.lit(t).cast("timestamp_ntz") for t in (start, end))
+    raw = read_table(spark, source_dir, "weather_cells").filter((F.col("time") >= low) & (F.col("time") <= high))
+    snapped = raw.select("time", snap(F.col("latitude")).alias("latitude"), snap(F.col("longitude")).alias("longitude"), "t2m")
     region = regions(spark, source_dir).filter(F.col("nuts_id") == nuts_id)
-    mapping = cell_regions(grid_points(spark, source_dir), region)
-    hourly = regional_means(cell_table.select("time", *CELL, "temp_air"), mapping, broadcast=False)
-    return hourly.groupBy(time_bucket("time", width).alias("time")).agg(
-        F.avg(F.col("temp_air") - F.lit(KELVIN)).alias("temp_air")
-    )
+    inside = snapped.join(cell_regions(snapped, region), CELL, "left_semi")
+    hourly = inside.groupBy("time", *CELL).agg(F.max("t2m").alias("t2m")).groupBy("time").agg(F.avg("t2m").alias("t2m"))
+    return hourly.groupBy(time_bucket("time", width).alias("time")).agg(F.avg(F.col("t2m") - F.lit(KELVIN)).alias("temp_air"))
 
 
 def cell_zones(cell_table: DataFrame, region_table: DataFrame, level: int = 3) -> DataFrame:

@@ -16,7 +16,7 @@ partitions its batch touches; every other partition is carried over by name.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +136,37 @@ class TableStore:
         manifest = self._manifest(path) if path else None
         return sorted(manifest["partitions"]) if manifest else []
 
+    def publish(self, table: str, column: str, name_of: Callable[[str], str] = str) -> list[str]:
+        """Make the partitions of ``table`` readable as tables of their own, without copying rows.
+
+        ``name_of`` turns a value of the partition column ``column`` into a table name;
+        partitions with equal names form one table, which lacks that column. Rows with a
+        null value stay in ``table`` alone. A name that no partition has any more becomes
+        an empty table. Returns the names that hold rows.
+        """
+        current = self.current_path(table)
+        manifest = self._manifest(current)
+        folders = manifest["partitions"] if manifest else self._partition_folders(current, column)
+        named: dict[str, dict[str, str]] = {}
+        for value, folder in folders.items():
+            if value != NULL_PARTITION:
+                named.setdefault(name_of(value), {})[value] = folder
+        for name in self.tables():
+            held = self._manifest(self.current_path(name)) if name != table else None
+            if held and any(p.startswith(f"{self.table_path(table)}/") for p in held["partitions"].values()):
+                named.setdefault(name, {})
+        schema = T.StructType([f for f in self.read(table).schema.fields if f.name != column])
+        for name, partitions in named.items():
+            self._commit_partitions(name, schema, partitions)
+        return sorted(name for name, partitions in named.items() if partitions)
+
+    def _partition_folders(self, path: str, column: str) -> dict[str, str]:
+        """Value -> folder of every partition that a write left in ``path``."""
+        fs, hpath, jvm = self._fs(path)
+        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+        return {unescape(n[len(column) + 1:]): f"{path}/{n}" for n in names if n.startswith(f"{column}=")}
+
     def is_empty(self, table: str) -> bool:
         return not self.exists(table) or self.read(table).isEmpty()
 
@@ -256,12 +287,7 @@ class TableStore:
         merged = merged.repartitionByRange(F.col(PART_COLUMN), *[F.col(c) for c in sort_within])
         merged = merged.sortWithinPartitions(PART_COLUMN, *sort_within)
         merged.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(run)
-        fs, hpath, jvm = self._fs(run)
-        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{PART_COLUMN}="):
-                partitions[unescape(name[len(PART_COLUMN) + 1:])] = f"{run}/{name}"
+        partitions |= self._partition_folders(run, PART_COLUMN)
         return self._commit_partitions(table, schema, partitions)
 
     def _next_run(self, table: str) -> str:
@@ -371,10 +397,10 @@ def skip_loaded(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str])
 def write_routed(store: TableStore, df: DataFrame, table: str, route: str) -> list[str]:
     """Write rows whose target table is named by the data (``route``) in one partitioned write.
 
-    Returns the route values present; ``routed_view`` exposes each as its own table.
+    Every route value becomes a table of its own in the store; their names are returned.
     """
     store.replace(df, table, partition_by=[route])
-    return sorted(r[0] for r in store.read(table).select(route).distinct().collect())
+    return store.publish(table, route)
 
 
 def routed_view(spark: SparkSession, store: TableStore, table: str, route: str, value: str) -> DataFrame:
