@@ -254,6 +254,20 @@ def test_main_text_of_odd_pages(spark):
     assert found[4].startswith("unclosed")
 
 
+def texts_of(spark, *pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [found[i].split("\n\n") for i in range(len(pages))]
+
+
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    page = '<body><nav>Menu</nav><article><header><h1>Title {0}</h1></header><div class="content"><p>{1}</p></div></article></body>'
+    texts = [" ".join(prose(i, 60)) for i in range(5)]
+    assert texts_of(spark, *(page.format(i, t) for i, t in enumerate(texts))) == [[f"Title {i}", t] for i, t in enumerate(texts)]
+    listed = f"<article><p>Before</p><ul><li>{texts[0]}</li></ul><p>After</p></article>"
+    assert texts_of(spark, listed) == [["Before", texts[0], "After"]]
+
+
 # quality
 
 

@@ -1,14 +1,9 @@
 """Main text of web pages by the template that pages of a host share.
 
-Pages of one host come from few templates. Every container element (by its path from the
-root) has an occurrence vector: how often it stands in each page of the host. Containers
-with equal vectors form a class; classes that stand once in each of their pages, nest in
-one another and cover enough pages make up the host's template. What a template leaves
-open are the slots between its containers. The slot that holds most of the free text is
-the article's. Pages that don't fit their host's template are judged on their own.
-
-A container's vector is never gathered: a sum of hashes over its pages identifies it, so
-a host with a third of all pages costs each task one row per container.
+Pages of one host come from few templates. Every container element is known by its path
+from the root, and all pages of the host tell how much text it usually holds. The article
+stands in the outermost container that holds most text and no other part of the page; all
+its free text is kept. Hosts of few pages are judged page by page.
 """
 
 from __future__ import annotations
@@ -17,9 +12,9 @@ import html as references
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +44,24 @@ MARKED = re.compile(
     r"|notice|notices|notification|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|pagination|pager|contentinfo|complementary)(?:$|[\s_-]|\d)",
     re.I,
 )
-MOST_OF = 0.6  # share of the free text that a slot inside another must hold to replace it
+MOST_OF = 0.6  # share of the free text that a container must hold to be the article's without those beside it
 LEAST_PAGES = 3
 LEAST_SHARE = 0.1  # of the host's pages that a class must cover
 
 
-def blocks(page: str) -> list[tuple[str, bool, str]]:
-    """Text blocks in page order: the path of containers around each, whether it can be main text, and the text."""
-    out: list[tuple[str, bool, str]] = []
+class Block(NamedTuple):
+    """A block of text: the path of containers around it, whether it can be main text, and whether it is a title."""
+
+    path: str
+    usable: bool
+    title: bool
+    text: str
+
+
+def blocks(page: str) -> list[Block]:
+    """Text blocks in page order."""
+    out: list[Block] = []
+    title = False
     stack: list[tuple[str, str, bool]] = [("", "", True)]
     held: list[str] = []
     at = 0
@@ -64,7 +69,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
     def close() -> None:
         text = SPACE.sub(" ", references.unescape("".join(held))).strip()
         if text:
-            out.append((stack[-1][1], stack[-1][2], text))
+            out.append(Block(stack[-1][1], stack[-1][2], title, text))
         held.clear()
 
     while tag := TAG.search(page, at):
@@ -88,79 +93,83 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
                 label = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
                 free = stack[-1][2] and name not in ASIDE and "hidden" not in marks and marks.get("aria-hidden") != "true"
                 free = free and not (name != "body" and MARKED.search(label)) and not (name == "header" and "/article" not in stack[-1][1] and "/main" not in stack[-1][1])
-                stack.append((name, f"{stack[-1][1]}/{name}" + (f".{marks['class']}" if marks.get("class") else ""), free))
+                stack.append((name, f"{stack[-1][1]}/{name}" + (f".{marks['class'].replace('/', '|')}" if marks.get("class") else ""), free))
         elif name in BLOCKS:
             close()
+            title = name == "h1" and not tag[1]
     held.append(page[at:])
     close()
     return out
 
 
-def slot_of(sizes: Counter) -> str:
-    """Path of the innermost container that holds most of the free text, given each path's own."""
-    slot, total = "", sum(sizes.values())
-    while True:
-        inside = Counter()
-        for path, size in sizes.items():
-            if path.startswith(f"{slot}/"):
-                inside[slot + "/" + path[len(slot) + 1 :].split("/")[0]] += size
-        best, size = max(inside.items(), key=lambda x: (x[1], x[0]), default=("", 0))
-        if not total or size < MOST_OF * total:
-            return slot
+def containers_of(path: str) -> list[str]:
+    """A container's path and those of all containers around it, the outermost first."""
+    return [path[:at] for at, c in enumerate(path) if c == "/" and at] + [path] * bool(path)
+
+
+def slot_of(free: list[Block], others: set[str], sizes: dict[str, float]) -> str:
+    """Path of the outermost container that holds the article without the page's other parts.
+
+    ``free`` are the blocks that may be the article's, ``others`` all containers around
+    the remaining ones, ``sizes`` how much text containers usually hold. What stands beside
+    the largest container is left out only if it comes with other parts of the page, or if
+    the largest one is declared as the article; a title is never left out.
+    """
+    slot = ""
+    while not slot.rpartition("/")[2].startswith("article"):
+        inside, titled = Counter(), set()
+        for block in free:
+            if f"{block.path}/".startswith(f"{slot}/"):
+                end = block.path.find("/", len(slot) + 1)
+                part = block.path if end < 0 else block.path[:end]
+                inside[part] += len(block.text)
+                if block.title:
+                    titled.add(part)
+        if not inside or slot in inside:
+            break
+        usual = {part: sizes.get(part, size) for part, size in inside.items()}
+        best = max(usual, key=lambda part: (usual[part], part))
+        declared = best.rpartition("/")[2].startswith(("article", "main"))
+        beside = usual.keys() - {best}
+        if beside and (usual[best] < MOST_OF * sum(usual.values()) or beside & titled or not (declared or beside <= others)):
+            break
         slot = best
+    return slot
 
 
-def main_text(page: str | None, slots: list[str]) -> str:
-    """The free blocks in the host's article slot, or in the page's own if that is missing here."""
-    free = [(path, text) for path, usable, text in blocks(page or "") if usable]
-    named = [s for s in slots if any(f"{path}/".startswith(f"{s}/") for path, _ in free)]
-    if named:
-        # A slot within another one is part of the same article, unless the outer one is the whole page.
-        slot = min((s for s in named if f"{named[0]}/".startswith(f"{s}/") and not s.endswith("/body")), key=len, default=named[0])
-    else:
-        sizes = Counter()
-        for path, text in free:
-            sizes[path] += len(text)
-        slot = slot_of(sizes)
-    return "\n\n".join(text for path, text in free if f"{path}/".startswith(f"{slot}/"))
+def main_text(page: str | None, sizes: dict[str, float]) -> str:
+    """The free blocks in the page's article slot."""
+    found = blocks(page or "")
+    free = [block for block in found if block.usable]
+    others = {path for block in found if not block.usable for path in containers_of(block.path)}
+    slot = slot_of(free, others, sizes)
+    return "\n\n".join(block.text for block in free if f"{block.path}/".startswith(f"{slot}/"))
 
 
 def containers(pages: DataFrame) -> DataFrame:
-    """How often each container stands in each page, with its free text: one row per page and path."""
+    """Free text in each container of each page: one row per page and path."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for key, host, page in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for host, page in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 sizes = Counter()
-                for path, usable, text in blocks(page or ""):
-                    if usable:
-                        sizes[path] += len(text)
-                seen = {path[:at] for path in sizes for at in [i for i, c in enumerate(path) if c == "/"][1:]} | {*sizes}
-                rows += [(host, path, sizes[path], xxhash.xxh3_64_intdigest(f"{key}") >> 1) for path in seen if path]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))], ["host", "path", "size", "page"])
+                for block in blocks(page or ""):
+                    if block.usable:
+                        for path in containers_of(block.path):
+                            sizes[path] += len(block.text)
+                rows += [(host, path, size) for path, size in sizes.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "path", "size"])
 
-    return pages.mapInArrow(run, "host string, path string, size long, page long")
+    return pages.mapInArrow(run, "host string, path string, size long")
 
 
-def host_slots(pages: DataFrame) -> DataFrame:
-    """Each host's article slots, one for each class of containers, those with most text first: ``host`` and ``slots``."""
-    found = containers(pages).groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("size").alias("size"), F.expr("bit_xor(page)").alias("vector"))
+def host_templates(pages: DataFrame) -> DataFrame:
+    """How much text the containers of each host usually hold: ``host`` and ``sizes``."""
+    found = containers(pages).groupBy("host", "path").agg(F.count("*").alias("pages"), F.avg("size").alias("size"))
     host = Window.partitionBy("host")
-    classes = found.withColumn("most", F.max("pages").over(host)).where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("most")))
-    listed = classes.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "size")).alias("paths"))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [Counter({p["path"]: p["size"] for p in paths}) for paths in batch.column(2).to_pylist()]
-            slots = [slot_of(s) for s in sizes]
-            # Free text in the slot of an average page that has it.
-            held = [sum(n for path, n in s.items() if f"{path}/".startswith(f"{slot}/")) / pages for s, slot, pages in zip(sizes, slots, batch.column(1).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.string()), pa.array(held, pa.float64())], ["host", "slot", "held"])
-
-    chosen = listed.select("host", "pages", "paths").mapInArrow(choose, "host string, slot string, held double").where("slot <> ''")
-    ranked = F.sort_array(F.collect_list(F.struct("held", "slot")), asc=False)
-    return chosen.groupBy("host").agg(F.transform(ranked, lambda s: s["slot"]).alias("slots"))
+    common = found.withColumn("most", F.max("pages").over(host)).where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("most")))
+    return common.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "size"))).alias("sizes"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -174,23 +183,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = durable(host_slots(hosted.select(F.xxhash64("page_id", "html").alias("page"), "host", "html")))
+    templates = durable(host_templates(hosted.select("host", "html")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = [main_text(page, slots or []) for page, slots in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
+                texts = [main_text(page, dict(sizes or [])) for page, sizes in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = hosted.join(small(slots), "host", "left").select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "slots")
+    joined = hosted.join(small(templates), "host", "left").select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "sizes")
     return joined.mapInArrow(run, "page_id long, url string, text string")
 
 
-def small(slots: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
-    """Send the hosts' slots to every task if they are small; otherwise the join moves the pages."""
-    size = slots.agg(F.sum(F.length("host") + F.length(F.array_join("slots", " ")) + 64)).first()[0] or 0
-    return F.broadcast(slots) if size <= most_bytes else slots
+def small(templates: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
+    """Send the hosts' templates to every task if they are small; otherwise the join moves the pages."""
+    size = templates.agg(F.sum(F.length("host") + F.length(F.array_join(F.map_keys("sizes"), " ")) + 16 * F.size("sizes") + 64)).first()[0] or 0
+    return F.broadcast(templates) if size <= most_bytes else templates
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
