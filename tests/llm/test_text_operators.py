@@ -268,6 +268,15 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
     assert texts_of(spark, listed) == [["Before", texts[0], "After"]]
 
 
+def test_hints_in_class_names_do_not_drop_the_article(spark):
+    texts = [" ".join(prose(i, 200)) for i in range(5)]
+    wrapped = '<body><div class="wrap has-sidebar"><div class="ad">Buy {0}</div><div class="text"><p>{1}</p></div></div></body>'
+    headed = '<body><div class="post"><div class="post-header"><h1>Title {0}</h1></div><p>{1}</p></div><div class="ad">Buy {0}</div></body>'
+    for n in (1, 5):
+        assert texts_of(spark, *(wrapped.format(i, t) for i, t in enumerate(texts[:n]))) == [[t] for t in texts[:n]]
+        assert texts_of(spark, *(headed.format(i, t) for i, t in enumerate(texts[:n]))) == [[f"Title {i}", t] for i, t in enumerate(texts[:n])]
+
+
 # quality
 
 

@@ -34,16 +34,18 @@ SKIPPED = {
 }
 # Elements that hold parts of a page, and those of them that never hold its main text.
 CONTAINERS = {"body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "table", "ul", "ol", "dl", "figure", "dialog", "menu"}
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button"}
+ASIDE = {"nav", "footer", "aside", "dialog", "menu", "button"}
 # Elements that begin and end a block of text besides the containers.
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "figcaption", "pre", "blockquote", "address", "hr", "head", "html", "center", "details", "summary"}
-# Words in a container's class, id or role that mark it as something other than the article.
+# Words in a container's class, id or role that hint at something other than the article.
 MARKED = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|adv|advert|adverts|advertisement|advertising|banner|sponsor|sponsored|promo|promotion|nav|navbar|navigation|menu|breadcrumb|breadcrumbs"
     r"|header|masthead|footer|sidebar|side|widget|related|recommended|share|sharing|social|comment|comments|reply|replies|respond|disqus|cookie|cookies|consent|gdpr"
     r"|notice|notices|notification|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|pagination|pager|contentinfo|complementary)(?:$|[\s_-]|\d)",
     re.I,
 )
+HINT = "\0"  # ends the path of a container with such a hint
+LITTLE = 1000  # characters of text up to which a hint counts
 MOST_OF = 0.6  # share of the free text that a container must hold to be the article's without those beside it
 LEAST_PAGES = 3
 LEAST_SHARE = 0.1  # of the host's pages that a class must cover
@@ -92,14 +94,29 @@ def blocks(page: str) -> list[Block]:
                 marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(tag[3])}
                 label = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
                 free = stack[-1][2] and name not in ASIDE and "hidden" not in marks and marks.get("aria-hidden") != "true"
-                free = free and not (name != "body" and MARKED.search(label)) and not (name == "header" and "/article" not in stack[-1][1] and "/main" not in stack[-1][1])
-                stack.append((name, f"{stack[-1][1]}/{name}" + (f".{marks['class'].replace('/', '|')}" if marks.get("class") else ""), free))
+                hinted = name == "form" or (name != "body" and MARKED.search(label)) or (name == "header" and "/article" not in stack[-1][1] and "/main" not in stack[-1][1])
+                shown = f"/{name}" + (f".{marks['class'].replace('/', '|')}" if marks.get("class") else "")
+                stack.append((name, stack[-1][1] + shown + (HINT if hinted else ""), free))
         elif name in BLOCKS:
             close()
             title = name == "h1" and not tag[1]
     held.append(page[at:])
     close()
-    return out
+    return without_hinted(out)
+
+
+def without_hinted(found: list[Block]) -> list[Block]:
+    """Rule out the text of containers with a hint, except those that hold a title, an article or most of a long page."""
+    sizes, kept, total = Counter(), set(), 0
+    for block in found:
+        if block.usable:
+            total += len(block.text)
+            if HINT in block.path:
+                around = [path for path in containers_of(block.path) if path.endswith(HINT)]
+                sizes.update(dict.fromkeys(around, len(block.text)))
+                kept.update(path for path in around if block.title or "/article" in block.path[len(path) :] or "/main" in block.path[len(path) :])
+    ruled_out = {path for path, size in sizes.items() if path not in kept and (size <= LITTLE or size < MOST_OF * total)}
+    return [block._replace(usable=block.usable and ruled_out.isdisjoint(containers_of(block.path))) for block in found] if ruled_out else found
 
 
 def containers_of(path: str) -> list[str]:
