@@ -277,6 +277,15 @@ def test_hints_in_class_names_do_not_drop_the_article(spark):
         assert texts_of(spark, *(headed.format(i, t) for i, t in enumerate(texts[:n]))) == [[f"Title {i}", t] for i, t in enumerate(texts[:n])]
 
 
+def test_texts_on_all_pages_of_a_host_are_no_main_text(spark):
+    texts = [" ".join(prose(i, 60)) for i in range(10)]
+    page = "<body><article><h1>Title {0}</h1><p>Read our new terms.</p><p>{1}</p></article></body>"
+    copies = [page.format(n, texts[0]) for n in (0, 0, 0, 0, 20, 21)]
+    pages = [*copies, *(page.format(i, texts[i]) for i in range(1, 10))]
+    expected = [[f"Title {n}", texts[0]] for n in (0, 0, 0, 0, 20, 21)] + [[f"Title {i}", texts[i]] for i in range(1, 10)]
+    assert texts_of(spark, *pages) == expected
+
+
 # quality
 
 

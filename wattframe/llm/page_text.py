@@ -1,21 +1,28 @@
 """Main text of web pages by the template that pages of a host share.
 
-Pages of one host come from few templates. Every container element is known by its path
-from the root, and all pages of the host tell how much text it usually holds. The article
-stands in the outermost container that holds most text and no other part of the page; all
-its free text is kept. Hosts of few pages are judged page by page.
+Pages of one host come from few templates. Containers (by their path from the root) and
+blocks of text are tokens. In how many pages of the host a token stands, compared with the
+container around it, tells the template's texts from those of the pages: notices, labels
+and adverts that come with nearly every page are removed. The article stands in the
+outermost container that holds most of the remaining text and no other part of the page;
+all its free text is kept. Hosts of few pages are judged page by page.
+
+Pages with equal text count once, so copies of an article don't make it a template. Tokens
+are counted before they are gathered, so a host with a third of all pages costs each task
+one row per token.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm.shared import durable
@@ -47,8 +54,9 @@ MARKED = re.compile(
 HINT = "\0"  # ends the path of a container with such a hint
 LITTLE = 1000  # characters of text up to which a hint counts
 MOST_OF = 0.6  # share of the free text that a container must hold to be the article's without those beside it
+NEARLY_ALL = 0.8  # share of a container's pages in which a text of the template stands
 LEAST_PAGES = 3
-LEAST_SHARE = 0.1  # of the host's pages that a class must cover
+LEAST_SHARE = 0.1  # of the host's pages in which a part of a template must stand
 
 
 class Block(NamedTuple):
@@ -154,17 +162,26 @@ def slot_of(free: list[Block], others: set[str], sizes: dict[str, float]) -> str
     return slot
 
 
-def main_text(page: str | None, sizes: dict[str, float]) -> str:
-    """The free blocks in the page's article slot."""
+def token(path: str, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}") >> 1
+
+
+def main_text(page: str | None, repeated: set[int], sizes: dict[str, float]) -> str:
+    """The free blocks in the page's article slot, without the host's repeated texts."""
     found = blocks(page or "")
+    if repeated:
+        found = [block._replace(usable=block.usable and token(block.path, block.text) not in repeated) for block in found]
     free = [block for block in found if block.usable]
     others = {path for block in found if not block.usable for path in containers_of(block.path)}
     slot = slot_of(free, others, sizes)
     return "\n\n".join(block.text for block in free if f"{block.path}/".startswith(f"{slot}/"))
 
 
-def containers(pages: DataFrame) -> DataFrame:
-    """Free text in each container of each page: one row per page and path."""
+def tokens(pages: DataFrame) -> DataFrame:
+    """Containers and texts of each page: ``token`` is 0 for a container and for the page itself, which has no path.
+
+    Pages with the same free text have the same ``page``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,20 +190,60 @@ def containers(pages: DataFrame) -> DataFrame:
                 sizes = Counter()
                 for block in blocks(page or ""):
                     if block.usable:
-                        for path in containers_of(block.path):
-                            sizes[path] += len(block.text)
-                rows += [(host, path, size) for path, size in sizes.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "path", "size"])
+                        sizes[block.path, token(block.path, block.text)] += len(block.text)
+                        for path in ["", *containers_of(block.path)]:
+                            sizes[path, 0] += len(block.text)
+                number = xxhash.xxh3_64_intdigest(" ".join(str(text) for _, text in sizes)) >> 1
+                rows += [(host, path, text, number, size) for (path, text), size in sizes.items()]
+            kinds = {"host": pa.string(), "path": pa.string(), "token": pa.int64(), "page": pa.int64(), "size": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], [*kinds])
+
+    return pages.mapInArrow(run, "host string, path string, token long, page long, size long")
+
 
-    return pages.mapInArrow(run, "host string, path string, size long")
+def template_of(found: list[dict]) -> tuple[list[int], dict[str, float]]:
+    """Repeated texts of a host, and how much other text its containers usually hold.
+
+    A text belongs to the template if it stands in nearly all pages that have the
+    container around it. Containers that hold nothing but repeated texts tell nothing, as
+    they may come with copies of one article; the next one around them counts then. Where
+    repeated texts are most of the text, they are the article: such pages are near copies.
+    """
+    pages = {t["path"]: t["pages"] for t in found if not t["token"]}
+    whole = {t["path"]: t["size"] for t in found if not t["token"]}
+    texts, sizes, varied = [t for t in found if t["token"]], Counter(whole), Counter(whole)
+    for t in texts:
+        varied.subtract(dict.fromkeys(["", *containers_of(t["path"])], t["size"]))
+    candidates = defaultdict(list)
+    for t in texts:
+        around = next((path for path in reversed(containers_of(t["path"])) if varied[path] > 0), "")
+        if t["pages"] >= NEARLY_ALL * pages[around]:
+            candidates[around].append(t)
+    repeated = []
+    for around, held in candidates.items():
+        if sum(t["size"] for t in held) < MOST_OF * whole[around]:
+            for t in held:
+                repeated.append(t["token"])
+                sizes.subtract(dict.fromkeys(["", *containers_of(t["path"])], t["size"]))
+    return repeated, {path: sizes[path] / n for path, n in pages.items() if path}
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """How much text the containers of each host usually hold: ``host`` and ``sizes``."""
-    found = containers(pages).groupBy("host", "path").agg(F.count("*").alias("pages"), F.avg("size").alias("size"))
-    host = Window.partitionBy("host")
-    common = found.withColumn("most", F.max("pages").over(host)).where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("most")))
-    return common.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "size"))).alias("sizes"))
+    """The template of each host: ``host``, ``repeated`` texts and ``sizes`` of containers."""
+    once = tokens(pages).groupBy("host", "path", "token", "page").agg(F.max("size").alias("size"))
+    found = durable(once.groupBy("host", "path", "token").agg(F.count("*").alias("pages"), F.sum("size").alias("size")).where(F.col("pages") >= LEAST_PAGES))
+    most = found.where("path = '' and token = 0").select("host", F.col("pages").alias("most"))
+    # At most 1 / LEAST_SHARE times the tokens of an average page are left for a host.
+    common = found.join(most, "host").where(F.col("pages") >= LEAST_SHARE * F.col("most"))
+    listed = common.groupBy("host").agg(F.collect_list(F.struct("path", "token", "pages", "size")).alias("found"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            templates = [template_of(found) for found in batch.column(1).to_pylist()]
+            repeated = pa.array([r for r, _ in templates], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), repeated, pa.array([[*s.items()] for _, s in templates], pa.map_(pa.string(), pa.float64()))], ["host", "repeated", "sizes"])
+
+    return listed.mapInArrow(run, "host string, repeated array<long>, sizes map<string,double>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -206,16 +263,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = [main_text(page, dict(sizes or [])) for page, sizes in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
+                texts = [main_text(page, set(repeated or []), dict(sizes or [])) for page, repeated, sizes in zip(*(part.column(i).to_pylist() for i in (2, 3, 4)), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = hosted.join(small(templates), "host", "left").select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "sizes")
+    joined = hosted.join(small(templates), "host", "left").select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "repeated", "sizes")
     return joined.mapInArrow(run, "page_id long, url string, text string")
 
 
 def small(templates: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
     """Send the hosts' templates to every task if they are small; otherwise the join moves the pages."""
-    size = templates.agg(F.sum(F.length("host") + F.length(F.array_join(F.map_keys("sizes"), " ")) + 16 * F.size("sizes") + 64)).first()[0] or 0
+    size = templates.agg(F.sum(F.length("host") + F.length(F.array_join(F.map_keys("sizes"), " ")) + 16 * F.size("sizes") + 8 * F.size("repeated") + 64)).first()[0] or 0
     return F.broadcast(templates) if size <= most_bytes else templates
 
 
