@@ -5,15 +5,20 @@ arrays of neighbour numbers. A search walks greedily from the top graph down, ke
 beam of the best vectors seen. Vectors are inserted and searched in batches, so that one
 step of all walks is a few array operations.
 
+Equal vectors are indexed once. A search finds distinct vectors and then lists the rows that
+have them, so copies neither crowd a graph nor hide one another.
+
 For the largest inner product instead of the smallest distance, the graph sees vectors
 with one more component that gives all of them the same length.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattframe.llm.shared import durable
@@ -28,6 +33,7 @@ LINKS = 24  # neighbours a vector keeps
 THINNING = 16  # each higher graph has so many times fewer vectors
 BUILD_BEAM, SEARCH_BEAM = 48, 96
 BATCH, EXPAND, ENTRIES = 256, 4, 8
+COPIES_A_PART = 200  # copies of a vector for which one task joins the results
 
 
 def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,22 +137,32 @@ def even_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]]).astype(np.float32)
 
 
-def build_index(vectors: DataFrame) -> DataFrame:
-    """One row per shard: its ids, vectors and graphs as flat arrays. Every vector is indexed."""
-    shards = parts_of(vectors.count(), SHARD_ROWS, least=8)
+class Index(NamedTuple):
+    """``graphs``: one row per shard of distinct vectors. ``copies``: every ``vec_id`` of those that several rows have, by the smallest, ``first``."""
+
+    graphs: DataFrame
+    copies: DataFrame
+
+
+def build_index(vectors: DataFrame) -> Index:
+    """Index every vector: a shard holds its ids, vectors, numbers of copies and graphs as flat arrays."""
+    distinct = durable(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    shards = parts_of(distinct.count(), SHARD_ROWS, least=8)
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sample(frac=1, random_state=1)
         points = np.stack(group["vector"])
         graphs = build_graphs(even_lengths(points))
         flat = b"".join(g.astype("<i4").tobytes() for g in graphs)
-        return pd.DataFrame({"shard": group["shard"].iloc[:1], "length": group["length"].iloc[:1], "ids": [group["vec_id"].to_numpy().tobytes()], "vectors": [points.tobytes()], "sizes": [[len(g) for g in graphs]], "links": [flat]})
+        return pd.DataFrame({"shard": group["shard"].iloc[:1], "length": group["length"].iloc[:1], "ids": [group["vec_id"].to_numpy().tobytes()], "copies": [group["copies"].to_numpy().tobytes()], "vectors": [points.tobytes()], "sizes": [[len(g) for g in graphs]], "links": [flat]})
 
-    rows = spread(vectors, "shard", shards, "block", 1).drop("block").repartition(shards, "shard")
-    return durable(rows.groupBy("shard", "length").applyInPandas(build, "shard int, length int, ids binary, vectors binary, sizes array<int>, links binary"))
+    rows = spread(distinct, "shard", shards, "block", 1, "copies").drop("block").repartition(shards, "shard")
+    graphs = durable(rows.groupBy("shard", "length").applyInPandas(build, "shard int, length int, ids binary, copies binary, vectors binary, sizes array<int>, links binary"))
+    repeated = distinct.where("copies > 1").select("vector", F.col("vec_id").alias("first"), "copies")
+    return Index(graphs, durable(vectors.join(repeated, "vector").select("first", "vec_id", "copies")))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def search_index(index: Index, queries: DataFrame, k: int) -> DataFrame:
     """About the k largest inner products for each query, without its own id; scores are exact.
 
     ``queries`` has ``vec_id`` and ``vector``. Returns ``query_id``, ``rank`` from 1,
@@ -154,13 +170,13 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     length only; where there are fewer than k, all are found.
     """
     blocks = parts_of(queries.count(), BLOCK_ROWS)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    shards = (index.graphs.agg(F.max("shard")).first()[0] or 0) + 1
     key = ("shard", "block", "length")
 
     def find(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "copies": []}).astype({"query_id": "int64", "vec_id": "int64", "copies": "int64"})]
         for shard in held.itertuples():
-            ids = np.frombuffer(shard.ids, np.int64)
+            ids, copies = np.frombuffer(shard.ids, np.int64), np.frombuffer(shard.copies, np.int64)
             vectors = np.frombuffer(shard.vectors).reshape(len(ids), -1)
             flat = np.frombuffer(shard.links, "<i4").astype(np.int64).reshape(-1, LINKS)
             graphs = np.split(flat, np.cumsum(shard.sizes)[:-1])
@@ -169,15 +185,34 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 part = asked.iloc[at : at + BATCH]
                 exact, query_ids = np.stack(part["vector"]), part["vec_id"].to_numpy()
                 flat_queries = np.hstack([exact, np.zeros((len(exact), 1))]).astype(np.float32)
-                near = descend(points, graphs, flat_queries, max(SEARCH_BEAM, 2 * k))[0][:, : k + 8]
-                row, column = np.nonzero((near >= 0) & (ids[near] != query_ids[:, None]))
+                near = descend(points, graphs, flat_queries, max(SEARCH_BEAM, 2 * k))[0][:, : k + 9]
+                row, column = np.nonzero(near >= 0)
                 hit = near[row, column]
-                out.append(pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[hit], "score": np.einsum("ij,ij->i", exact[row], vectors[hit])}))
+                out.append(pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[hit], "score": np.einsum("ij,ij->i", exact[row], vectors[hit]), "copies": copies[hit]}))
         return pd.concat(out)
 
     asked = spread(queries, "block", blocks, "shard", shards).groupBy(*key)
-    held = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(*key)
-    return best(asked.cogroup(held).applyInPandas(find, "query_id long, vec_id long, score double"), k)
+    held = index.graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(*key)
+    # One more than k, as a query finds itself too.
+    found = best(asked.cogroup(held).applyInPandas(find, "query_id long, vec_id long, score double, copies long"), k + 1, "copies")
+    return best(with_copies(found, index.copies, k + 1).where("vec_id <> query_id"), k)
+
+
+def with_copies(found: DataFrame, copies: DataFrame, most: int) -> DataFrame:
+    """Replace each vector found by up to ``most`` rows that have it, those with the smallest ids.
+
+    The more copies a vector has, the more queries find it, so its ids are given to more tasks.
+    """
+    parts = F.ceil(F.col("copies") / COPIES_A_PART).cast("int")
+    # Copies are thinned within parts of a group first, so no task sorts a whole one.
+    thinned = copies.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
+    for key in (["first", "part"], ["first"]):
+        thinned = thinned.withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("vec_id"))).where(F.col("place") <= most)
+    ids = thinned.groupBy("first", "copies").agg(F.collect_list("vec_id").alias("ids"))
+    ids = ids.select("first", "ids", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    asked = found.withColumn("part", F.pmod(F.xxhash64("query_id"), parts))
+    joined = asked.join(ids, (asked.vec_id == ids["first"]) & (asked.part == ids.part), "left")
+    return joined.select("query_id", "score", F.explode(F.coalesce("ids", F.array("vec_id"))).alias("vec_id"))
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,21 +21,21 @@ def usable_vectors(rows: DataFrame, convert: Column) -> DataFrame:
     return durable(valid.select("vec_id", convert.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def spread(rows: DataFrame, column: str, parts: int, other: str, other_parts: int) -> DataFrame:
+def spread(rows: DataFrame, column: str, parts: int, other: str, other_parts: int, *kept: str) -> DataFrame:
     """Give each row one part of its own side and a copy for every part of the other side.
 
     Vectors of different lengths have no inner product, so their length is part of the key.
     """
     own = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(column)
     every = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other)
-    return rows.select("vec_id", "vector", own, every, F.size("vector").alias("length"))
+    return rows.select("vec_id", "vector", *kept, own, every, F.size("vector").alias("length"))
 
 
 def parts_of(rows: int, most: int, least: int = 1) -> int:
     return max(least, math.ceil(rows / most))
 
 
-def best(found: DataFrame, k: int) -> DataFrame:
+def best(found: DataFrame, k: int, *kept: str) -> DataFrame:
     """Merge what the shards found: the k highest scores of each query, ties to the smaller id."""
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", *kept)
