@@ -289,6 +289,12 @@ def test_texts_on_all_pages_of_a_host_are_no_main_text(spark):
 # quality
 
 
+def test_toxic_documents_are_not_trusted(spark, scratch_dir):
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert sorted(r.doc_id for r in quality.trusted_documents(spark, scratch_dir).collect()) == [1, 4]
+
+
 def test_quality_model_tells_junk_from_unseen_prose(spark):
     good = [(i, " ".join(prose(i, 150)), "en", "s", 0) for i in range(120)]
     junk = [(1000 + i, "".join(random.Random(i).choices("#$%&*!|~^", k=900)), "en", "s", 0) for i in range(30)]
