@@ -91,6 +91,16 @@ def test_near_duplicates_of_odd_and_empty_tables(spark):
 # mixing
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two = (" ".join(prose(seed, 80)) for seed in (1, 2))
+    rows = [(5, one), (5, one), (7, one), (None, one), (5, one + " end"), (None, two), (None, two), (8, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCUMENT)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = Counter((r.doc_id, (r.text or "")[:30]) for r in kept.collect())
+    assert found == {(5, one[:30]): 1, (None, two[:30]): 1, (8, ""): 2}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.randrange(1, 60)), "en", rng.choice(["a", "b", "c", "c", "c", None]), 0) for i in range(3000)]

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattframe.llm.shared import connected_components, documents, durable
@@ -102,14 +102,15 @@ def sign(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
+                        part.column(2),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "keys"],
+                    ["doc_id", "text_hash", "n_shingles", "set_id", "keys"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>")
 
 
 def spanning_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -168,19 +169,8 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, wo
     return tasks.groupBy("cluster", "one", "two").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
-    per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
-    can be reached over links) and ``kept`` (the row has that id).
-
-    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A
-    text of fewer than ``words`` words counts as one shingle. Null and blank texts have
-    no shingles and are linked with nothing. Rows that repeat an id share its group; a
-    null id is never the smallest while its group has another. An empty table gives an
-    empty result.
-    """
+def with_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row per document with its ``text_hash``, ``group`` and the group's smallest id; both are null without shingles."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = durable(sign(docs, words, percent))
     classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
@@ -194,20 +184,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     grouped = classes.join(groups.toDF("set_id", "group"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = durable(grouped.join(lowest, "group").select("set_id", "component_id"))
+    named = durable(grouped.join(lowest, "group").select("set_id", "group", "component_id"))
+    return signed.drop("keys").join(named, "set_id", "left")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
+    per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
+    can be reached over links) and ``kept`` (the row has that id).
+
+    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A
+    text of fewer than ``words`` words counts as one shingle. Null and blank texts have
+    no shingles and are linked with nothing. Rows that repeat an id share its group; a
+    null id is never the smallest while its group has another. An empty table gives an
+    empty result.
+    """
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (
-        signed.drop("keys")
-        .join(named, "set_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
+    found = with_groups(docs, words, percent).select("doc_id", "n_shingles", component.alias("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, with all its columns."""
-    removed = near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(removed, "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates, with all its columns: the one with the smallest id.
+
+    Rows without an id come last. Rows without any word are all kept.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    rows = with_groups(docs, words, percent).where("group is not null").groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    rows = durable(rows.withColumn("key", key))
+    first = rows.groupBy("group").agg(F.min("key").alias("first"))
+    # Most rows stay and stand once, so only the others are sent to the documents.
+    others = rows.join(first, "group").withColumn("chosen", F.col("key").eqNullSafe(F.col("first"))).where("not chosen or copies > 1")
+    others = durable(others.select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), "chosen"))
+    own_id, own_hash = docs["doc_id"].cast("long"), F.xxhash64(docs["text"].cast("string"))
+    same = own_id.eqNullSafe(F.col("other_id")) & (own_hash == F.col("other_hash"))
+    repeated = docs.join(others.where("chosen"), same).withColumn("copy", F.row_number().over(Window.partitionBy("other_id", "other_hash").orderBy("other_hash")))
+    return docs.join(others, same, "left_anti").unionByName(repeated.where("copy = 1").select(docs.columns))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
