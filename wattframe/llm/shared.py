@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattframe.session import read_table, shared_dir
@@ -53,3 +53,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges = durable(edges)
     return labels
+
+
+def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number all rows from 0 in the given order, as column ``rank``.
+
+    Rows are dealt to tasks by ranges of the order; rows that tie are told apart by where
+    they were read, so tasks stay even however often one value comes. Each task numbers its
+    own rows, and only one count per task is summed on its own.
+    """
+    tied = rows.withColumn("_read", F.monotonically_increasing_id())
+    placed = tied.repartitionByRange(*order, "_read").sortWithinPartitions(*order, "_read")
+    # The number holds the task in its upper bits and the row's place in the lower 33.
+    placed = durable(placed.withColumn("_place", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_place", 33)))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    within = F.col("_place").bitwiseAND(F.lit(2**33 - 1))
+    return placed.join(F.broadcast(starts), "_task").withColumn("rank", F.col("_start") + within).drop("_read", "_place", "_task", "_start")
