@@ -34,8 +34,8 @@ SLOT[LETTERS] = np.arange(len(LETTERS))
 # Words that the trees which deal words to tasks are grown from, over all lengths.
 SAMPLE_WORDS = 200_000
 # Words of one task's tree, and of its leaves.
-CELL_WORDS = 20_000
-LEAF_WORDS = 8
+CELL_WORDS = 200_000
+LEAF_WORDS = 16
 # Distinct words a task counts before it hands them on.
 HELD_WORDS = 500_000
 # Queries that walk a tree together.
@@ -119,8 +119,8 @@ def grow_tree(points: np.ndarray, leaf: int) -> tuple[Tree, np.ndarray]:
         at, cut = -1, leaves
         if len(rows) > leaf:
             found = points[rows]
-            # The most even parting by the median of any letter.
-            middle = np.sort(found, axis=0)[(len(rows) - 1) // 2]
+            # The most even parting at the mean count of any letter.
+            middle = found.sum(axis=0, dtype=np.int64) // len(rows)
             left = (found <= middle).sum(axis=0)
             below = (found < middle).sum(axis=0)
             lower = np.abs(2 * below - len(rows)) < np.abs(2 * left - len(rows))
@@ -236,10 +236,11 @@ def near_words(words: DataFrame) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         word, n, home = (rows[c].to_numpy() for c in ("word", "n", "home"))
         length, size = int(rows["length"].iloc[0]), rows["word"].str.len().to_numpy()
-        homes, pairs = np.flatnonzero(home), []
-        for replace in (True, False):
+        homes, pairs = np.flatnonzero(home), [(np.zeros(0, np.int64),) * 2]
+        index = Homes(word[homes]) if len(homes) else None
+        for replace in (True, False) if index else ():
             queries = np.flatnonzero(~home & (size == (length if replace else length - 1)))
-            one, other = one_edit_pairs(word[queries], word[homes], replace)
+            one, other = index.one_edit_pairs(word[queries], replace)
             pairs += [(queries[one], homes[other]), (homes[other], queries[one])]
         own, near = (np.concatenate(side) for side in zip(*pairs))
         return pd.DataFrame({"word": word[own], "near": word[near], "near_n": n[near]})
@@ -248,40 +249,50 @@ def near_words(words: DataFrame) -> DataFrame:
     return dealt.groupBy("length", "cell", "part").applyInPandas(search, "word string, near string, near_n long")
 
 
-def one_edit_pairs(queries: np.ndarray, homes: np.ndarray, replace: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``queries`` and ``homes`` that are one edit apart: ``homes`` have a later letter in one place, else one letter more."""
-    if not len(queries) or not len(homes):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    length = len(homes[0])
-    home_codes, query_codes = letter_codes(homes, length), letter_codes(queries, length - (not replace))
-    home_counts = letter_counts(home_codes)
-    tree, leaf_of = grow_tree(home_counts, LEAF_WORDS)
-    members = np.argsort(leaf_of, kind="stable")
-    sizes = np.bincount(leaf_of, minlength=tree.leaves)
-    starts = sizes.cumsum() - sizes
-
-    # Each letter has a random number, and a word the sum of its letters' ones. Only few
-    # differences between two sums can come from one edit; they rule out most pairs.
-    marks = np.random.default_rng(1).integers(0, 2**16, len(LETTERS))
-    possible = np.zeros(2**16, bool)
-    gained, lost = np.tril_indices(len(LETTERS), -1)
-    changes = marks[gained] - marks[lost] if replace else marks
-    possible[changes & 0xFFFF] = True
-    home_sums = home_counts @ marks
-
-    found = []
-    for rows in blocks(len(queries), length):
-        counts = letter_counts(query_codes[rows])
-        query, leaf = reach(tree, counts, replace)
-        copies = sizes[leaf]
-        home = members[np.arange(copies.sum()) + np.repeat(starts[leaf] - copies.cumsum() + copies, copies)]
-        query = np.repeat(query, copies)
-        likely = possible[(home_sums[home] - (counts @ marks)[query]) & 0xFFFF]
-        query, home = query[likely] + rows.start, home[likely]
-        for some in blocks(len(query), length):
-            right = is_one_edit(query_codes[query[some]], home_codes[home[some]])
-            found.append((query[some][right], home[some][right]))
-    return tuple(np.concatenate([pair[i] for pair in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+# Each letter has a random number, and a word the sum of its letters' ones. Only few
+# differences between two sums can come from one edit; they rule out most pairs.
+MARKS = np.random.default_rng(1).integers(0, 2**16, len(LETTERS), np.uint16)
+
+
+def mark_sums(codes: np.ndarray) -> np.ndarray:
+    return MARKS[SLOT[codes]].sum(axis=1, dtype=np.uint16)
+
+
+class Homes:
+    """Words of one length, searched by a k-d tree over their letter counts."""
+
+    def __init__(self, words: np.ndarray):
+        self.length = len(words[0])
+        codes = letter_codes(words, self.length)
+        self.tree, leaf_of = grow_tree(letter_counts(codes), LEAF_WORDS)
+        # Words are put in the order of their leaves, so that each leaf is one run.
+        self.order = np.argsort(leaf_of, kind="stable")
+        self.codes = codes[self.order]
+        self.sums = mark_sums(self.codes)
+        self.sizes = np.bincount(leaf_of, minlength=self.tree.leaves).astype(np.int32)
+        self.starts = self.sizes.cumsum(dtype=np.int32) - self.sizes
+
+    def one_edit_pairs(self, queries: np.ndarray, replace: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``queries`` and of the words that are one edit apart.
+
+        The word has one letter more than the query or, with ``replace``, a later letter in one place.
+        """
+        codes = letter_codes(queries, self.length - (not replace))
+        gained, lost = np.tril_indices(len(LETTERS), -1)
+        possible = np.zeros(2**16, bool)
+        possible[MARKS[gained] - MARKS[lost] if replace else MARKS] = True
+        found = [(np.zeros(0, np.int64),) * 2]
+        for rows in blocks(len(queries), self.length):
+            query, leaf = reach(self.tree, letter_counts(codes[rows]), replace)
+            copies = self.sizes[leaf]
+            ends = copies.cumsum(dtype=np.int32)
+            home = np.arange(copies.sum(), dtype=np.int32) + np.repeat(self.starts[leaf] - ends + copies, copies)
+            likely = np.flatnonzero(possible[self.sums[home] - np.repeat(mark_sums(codes[rows])[query], copies)])
+            home, query = home[likely], query[np.searchsorted(ends, likely, "right")] + rows.start
+            for some in blocks(len(query), self.length):
+                right = is_one_edit(codes[query[some]], self.codes[home[some]])
+                found.append((query[some][right], self.order[home[some][right]]))
+        return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def is_one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
