@@ -121,7 +121,7 @@ def write_clustered(rows: DataFrame, columns: Sequence[str], folder: str, files:
     The statistics of the files then let a filter on any of ``columns`` skip most of them.
     """
     place = curve_place(rows, columns)
-    rows.repartitionByRange(files, place, F.xxhash64("*")).write.parquet(folder)
+    rows.repartitionByRange(files, place, F.xxhash64(*rows.columns)).write.parquet(folder)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ SLOT[LETTERS] = np.arange(len(LETTERS))
 # Words that the trees which deal words to tasks are grown from, over all lengths.
 SAMPLE_WORDS = 200_000
 # Words of one task's tree, and of its leaves.
-CELL_WORDS = 200_000
+CELL_WORDS = 50_000
 LEAF_WORDS = 16
 # Distinct words a task counts before it hands them on.
 HELD_WORDS = 500_000
