@@ -168,22 +168,41 @@ def _cross(o, a, b):
     return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
 
 
-def test_hull_contains_points_and_is_convex(spark, data_root):
+def _inside_or_on(ring, x, y):
+    """Even-odd rule, with the outline itself inside."""
+    inside = False
+    for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+        if abs(_cross((ax, ay), (bx, by), (x, y))) < 1e-9 and min(ax, bx) - 1e-9 <= x <= max(ax, bx) + 1e-9 and min(ay, by) - 1e-9 <= y <= max(ay, by) + 1e-9:
+            return True
+        if (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay):
+            inside = not inside
+    return inside
+
+
+def _hull_ring(spark, points, ratio):
+    frame = spark.createDataFrame([("k", float(x), float(y)) for x, y in points], "dataset string, x double, y double")
+    return [(v.x, v.y) for v in coverage_hull(frame, ["dataset"], ratio=ratio).first().hull]
+
+
+def test_hull_follows_a_bay(spark):
+    # A square of 6 x 6 cells with a bay 2 wide and 4 deep, open to the top.
+    points = [(x, y) for x in range(7) for y in range(7) if not (2 < x < 5 and y > 2)]
+    narrow = _hull_ring(spark, points, 0.0)
+    assert narrow[0] == narrow[-1] and set(narrow) <= set(points)
+    # The bay's edge of length 3 is worn away at its mouth; diagonals of length 1.4 too, where they are outline.
+    assert not _inside_or_on(narrow, 3.5, 5.5) and all(_inside_or_on(narrow, x, y) for x, y in points)
+    convex = _hull_ring(spark, points, 1.0)
+    assert {(0, 0), (6, 0), (6, 6), (0, 6)} <= set(convex)
+    assert all(x in (0, 6) or y in (0, 6) for x, y in convex) and _inside_or_on(convex, 3.5, 5.5)
+
+
+def test_weather_hull_holds_every_cell(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    hull = weather.weather_coverage_hull(spark, folder).first().hull
-    ring = [(v.x, v.y) for v in hull]
-    assert ring[0] == ring[-1]
-    pts = pd.read_parquet(f"{folder}/weather_cells.parquet", columns=["longitude", "latitude"]).round(2).drop_duplicates()
-    n = len(ring) - 1
-    # Every vertex turn has the same sign (convex) and every point is inside or on the boundary.
-    turns = [_cross(ring[i], ring[i + 1], ring[(i + 2) % n]) for i in range(n)]
-    assert all(t > 0 for t in turns) or all(t < 0 for t in turns)
-    sign = 1 if turns[0] > 0 else -1
-    for x, y in zip(pts.longitude, pts.latitude):
-        assert all(sign * _cross(ring[i], ring[i + 1], (x, y)) >= -1e-9 for i in range(n))
-    # Hull vertices are input points.
-    point_set = set(zip(pts.longitude, pts.latitude))
-    assert all(v in point_set for v in ring)
+    ring = [(v.x, v.y) for v in weather.weather_coverage_hull(spark, folder).first().hull]
+    points = pd.read_parquet(f"{folder}/weather_cells.parquet", columns=["longitude", "latitude"]).round(2).drop_duplicates()
+    cells = set(zip(points.longitude, points.latitude))
+    assert ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 and set(ring) <= cells
+    assert all(_inside_or_on(ring, x, y) for x, y in cells)
 
 
 def test_hull_of_collinear_points(spark):

@@ -8,13 +8,15 @@ Cartesian join, and each distinct point is tested once, not once per time step.
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wattframe.functions.geometry import bounding_box, centroid, strictly_within_sql
 from wattframe.workers import ship_by_value
@@ -148,54 +150,120 @@ def simplify_vertices(regions: DataFrame, key: str, tolerance: float, geometry:
 
 
 # ------------------------------------------------------------ hulls
-def _convex_hull(points: np.ndarray) -> np.ndarray:
-    """Monotone-chain convex hull, counter-clockwise, closed (first vertex repeated)."""
-    pts = np.unique(points, axis=0)
-    if len(pts) < 3:
-        return np.vstack([pts, pts[:1]])
-
-    def cross(o, a, b):
-        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-    lower, upper = [], []
-    for p in pts:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
-            lower.pop()
-        lower.append(tuple(p))
-    for p in pts[::-1]:
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
-            upper.pop()
-        upper.append(tuple(p))
-    hull = lower[:-1] + upper[:-1]
-    if len(hull) < 3:
-        # All points collinear: the points themselves in order, closed.
-        return np.vstack([pts, pts[:1]])
-    return np.array(hull + [hull[0]])
-
-
-def coverage_hull(points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", ratio: float = 0.5) -> DataFrame:
-    """Hull of each key's points, as a closed ring array<struct<x, y>>.
-
-    The points are first thinned in parallel to the extremes of each row
-    (smallest and largest x per distinct y), a superset of the hull's vertices
-    whose size depends on the coordinate resolution, not on the row count. The
-    hull of those candidates is built per key with ``applyInPandas``. The convex
-    hull is returned: it contains every point, lies within the convex hull and
-    covers all of its area, which bounds every concave hull with ``ratio`` ≤ 1.
+
+
+def _triangulate(points: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """Delaunay triangulation of distinct sorted integer points that aren't all on one line.
+
+    Returns the third corner of the triangle to the left of each directed edge, by point
+    number. Coordinates are whole numbers, so every test is exact and ties never loop.
+    """
+
+    def turn(a: int, b: int, c: int) -> int:
+        (ax, ay), (bx, by), (cx, cy) = points[a], points[b], points[c]
+        return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+
+    def in_circle(a: int, b: int, c: int, d: int) -> bool:
+        (px, py) = points[d]
+        (ax, ay), (bx, by), (cx, cy) = ((points[i][0] - px, points[i][1] - py) for i in (a, b, c))
+        aa, bb, cc = ax * ax + ay * ay, bx * bx + by * by, cx * cx + cy * cy
+        return aa * (bx * cy - by * cx) - bb * (ax * cy - ay * cx) + cc * (ax * by - ay * bx) > 0
+
+    corner: dict[tuple[int, int], int] = {}
+
+    def add(a: int, b: int, c: int) -> None:
+        corner[a, b], corner[b, c], corner[c, a] = c, a, b
+
+    # The first point off the line through the ones before it makes a fan with them.
+    first = next(i for i in range(2, len(points)) if turn(0, 1, i))
+    line = list(range(first)) if turn(0, 1, first) > 0 else list(range(first))[::-1]
+    for a, b in pairwise(line):
+        add(a, b, first)
+    outline = [*line, first]
+    after, before = dict(zip(outline, outline[1:] + outline[:1])), dict(zip(outline[1:] + outline[:1], outline))
+    last, doubtful = first, list(corner)
+    for p in range(first + 1, len(points)):
+        # Sorted points lie outside of all before them: they see edges on both sides of the last one.
+        start = end = last
+        while turn(end, after[end], p) < 0:
+            add(after[end], end, p)
+            doubtful.append((end, after[end]))
+            end = after[end]
+        while turn(before[start], start, p) < 0:
+            add(start, before[start], p)
+            doubtful.append((before[start], start))
+            start = before[start]
+        after[start], after[p], before[end], before[p] = p, end, p, start
+        last = p
+        # Edges whose circles hold the corner across are turned until none is left.
+        while doubtful:
+            a, b = doubtful.pop()
+            c, d = corner.get((a, b)), corner.get((b, a))
+            if c is None or d is None or not in_circle(a, b, c, d):
+                continue
+            del corner[a, b], corner[b, a]
+            add(a, d, c)
+            add(d, b, c)
+            doubtful += [(a, d), (d, b), (b, c), (c, a)]
+    return corner
+
+
+def concave_ring(points: np.ndarray, ratio: float, resolution: float) -> np.ndarray:
+    """Outline of distinct points, worn down from the triangulation's by its longest edges.
+
+    Triangles with an outline edge longer than a threshold go, longest edge first, unless
+    their third corner is on the outline already: then a point or the single outline would
+    be lost. The threshold lies at ``ratio`` between the shortest and the longest edge.
+    Points all on one line are returned in order. The ring is closed.
+    """
+    grid = np.rint(points / resolution).astype(np.int64)
+    order = np.lexsort((grid[:, 1], grid[:, 0]))
+    points, cells = points[order], [(int(x), int(y)) for x, y in grid[order]]
+    (x0, y0), (x1, y1) = cells[0], cells[-1]
+    if all((x1 - x0) * (y - y0) == (y1 - y0) * (x - x0) for x, y in cells):
+        return np.vstack([points, points[:1]])
+
+    corner = _triangulate(cells)
+
+    def length(edge: tuple[int, int]) -> float:
+        return math.dist(cells[edge[0]], cells[edge[1]])
+
+    lengths = [length(edge) for edge in corner]
+    threshold = (1 - ratio) * min(lengths) + ratio * max(lengths)
+    after = {a: b for a, b in corner if (b, a) not in corner}
+    longest = [(-length(edge), edge) for edge in after.items()]
+    heapq.heapify(longest)
+    while longest and -longest[0][0] > threshold:
+        a, b = heapq.heappop(longest)[1]
+        c = corner[a, b]
+        if c not in after:
+            after[a], after[c] = c, b
+            for edge in ((a, c), (c, b)):
+                heapq.heappush(longest, (-length(edge), edge))
+    ring = [next(iter(after))]
+    while (following := after[ring[-1]]) != ring[0]:
+        ring.append(following)
+    return points[[*ring, ring[0]]]
+
+
+def coverage_hull(
+    points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", ratio: float = 0.5, resolution: float = 0.01
+) -> DataFrame:
+    """Concave hull of each key's points, as a closed ring array<struct<x, y>>.
+
+    Its vertices are points and no point lies outside. With ``ratio`` 1 it is the convex
+    hull; smaller ratios follow bays more closely. Coordinates are multiples of
+    ``resolution``. Repeated points are dropped in parallel first, so the task that builds a
+    key's hull holds its distinct grid cells, however many rows there are.
     """
     keys = list(keys)
-    candidates = points.groupBy(*keys, y).agg(F.min(x).alias("_xmin"), F.max(x).alias("_xmax"))
-    candidates = candidates.select(*keys, F.explode(F.array_distinct(F.array("_xmin", "_xmax"))).alias(x), y)
-    # Of points on one horizontal line, all belong to the hull, not just the ends.
-    level = points.withColumn("_one_row", F.min(y).over(Window.partitionBy(*keys)) == F.max(y).over(Window.partitionBy(*keys)))
-    candidates = candidates.unionByName(level.filter("_one_row").select(*keys, x, y)).distinct()
 
     def hull(pdf: pd.DataFrame) -> pd.DataFrame:
-        ring = _convex_hull(pdf[[x, y]].to_numpy(dtype=float))
+        ring = concave_ring(pdf[[x, y]].to_numpy(dtype=float), ratio, resolution)
         row = {k: pdf[k].iloc[0] for k in keys}
         row["hull"] = [{"x": float(a), "y": float(b)} for a, b in ring]
         return pd.DataFrame([row])
 
     key_types = ", ".join(f"{k} {points.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_types}, hull array<struct<x:double,y:double>>"
-    return candidates.groupBy(*keys).applyInPandas(hull, schema)
+    return points.select(*keys, x, y).dropna(subset=[x, y]).distinct().groupBy(*keys).applyInPandas(hull, schema)

@@ -65,9 +65,10 @@ def auction_price(
     end: str = "2024-12-31 23:59:59",
     width: str = "7 days",
 ) -> DataFrame:
-    """Mean auction price per matching corridor and time bucket; zero prices count."""
+    """Mean price of the auctions per matching corridor and time bucket, intraday ones aside; zero prices count."""
     rows = read_table(spark, source_dir, "auctions").filter(
-        F.col("corridor").like(pattern)
+        (F.lower("horizon") != "intraday")
+        & F.col("corridor").like(pattern)
         & (F.col("date") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("date") <= F.lit(end).cast("timestamp_ntz"))
     )
@@ -110,7 +111,7 @@ AUCTION_PRICE_SQL = """
 SELECT TIMESTAMP '2000-01-03' + to_days(CAST(floor(epoch(date - TIMESTAMP '2000-01-03') / 604800) AS INTEGER) * 7) AS time,
        corridor, avg(auctionPrice) AS auction_price
 FROM auctions
-WHERE corridor LIKE '%DE-CH%' AND date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2024-12-31 23:59:59'
+WHERE lower(horizon) <> 'intraday' AND corridor LIKE '%DE-CH%' AND date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2024-12-31 23:59:59'
 GROUP BY 1, 2
 """
 

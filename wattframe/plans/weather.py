@@ -136,11 +136,11 @@ def load_regional_weather(spark: SparkSession, source_dir: str, store: TableStor
 
 
 def weather_coverage_hull(spark: SparkSession, source_dir: str, ratio: float = 0.5) -> DataFrame:
-    """Hull of the distinct grid points (coordinates rounded to 2 decimals) of the weather table."""
+    """Concave hull of the distinct grid points (coordinates rounded to 2 decimals) of the weather table."""
     points = read_table(spark, source_dir, "weather_cells").select(
         F.lit("weather_cells").alias("dataset"),
-        F.round("longitude", 2).alias("x"),
-        F.round("latitude", 2).alias("y"),
+        F.bround("longitude", 2).alias("x"),
+        F.bround("latitude", 2).alias("y"),
     ).distinct()
     return coverage_hull(points, ["dataset"], ratio=ratio)
 
