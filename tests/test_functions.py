@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattframe.functions.numbers import parse_number, per_barrel_to_per_kwh, per_gj_to_per_kwh
 from wattframe.functions.times import parse_timestamp, time_bucket
 from wattframe.operators.incremental import missing_ranges, slice_ranges
-from wattframe.operators.projection import clean_name, net_generation
+from wattframe.operators.projection import clean_name, measure_name, net_generation
 from wattframe.operators.series import deaccumulate, previous_row, upsample_backfill
 from wattframe.plans.industrial import melt_timesteps
 from wattframe.plans.payloads import parse_range, spline_fill
@@ -172,4 +172,10 @@ def test_name_profiles():
     assert clean_name("Nennleistung Ladeeinrichtung [kW]", "identifier") == "nennleistung_ladeeinrichtung_kw"
     assert clean_name("Längengrad", "identifier") == "laengengrad"
     assert clean_name("Wind Offshore", "snake") == "wind_offshore"
-    assert clean_name("0", "series") == "value"
+
+
+def test_measure_names_take_words_and_unit(spark):
+    headers = ["GERMANY_AVERAGE_CAPACITY_PRICE_[(EUR/MW)/h]", "TOTAL_DEMAND_[MW]", "AT_MARGINAL_ENERGY_PRICE_[EUR/MWh]", "DATE_FROM", "PRODUCT"]
+    rows = spark.createDataFrame([(h,) for h in headers], "header string")
+    names = [row[0] for row in rows.select(measure_name(F.col("header"))).collect()]
+    assert names == ["germany_average_capacity_price_eur_mwh", "total_demand_mw", "at_marginal_energy_price_eur_mwh", "date_from", "product"]

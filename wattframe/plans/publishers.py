@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattframe.functions.codes import decode_building_variant, map_values, product_block, year_span
 from wattframe.functions.numbers import parse_number
-from wattframe.operators.projection import null_tokens
+from wattframe.operators.projection import alias_columns, measure_name, null_tokens
 from wattframe.operators.reshape import melt_measure_groups
 from wattframe.operators.series import fill_gaps
 from wattframe.sources.archives import scan_archive_members
@@ -140,23 +140,14 @@ def workbook_rows(cells: DataFrame, header_row: int = 0) -> DataFrame:
 def tender_results(cells: DataFrame, measures: Sequence[str] = RESULT_MEASURES, sheet: str = "001") -> DataFrame:
     """Tender result rows per area: delivery window from the product, one column per measure.
 
-    Header names are cleaned (lower case, ``(EUR/MW)/h`` → ``eur_mwh``, brackets
-    and signs removed, spaces and slashes → ``_``); placeholder text is null;
-    capacity prices per MW are divided by the product's block hours.
+    Columns are named by ``measure_name``; placeholder text is null; capacity prices per MW are divided by the product's block hours.
     """
     rows = workbook_rows(cells.filter(F.col("sheet") == sheet))
 
-    def clean(name):
-        s = F.lower(name)
-        s = F.replace(s, F.lit("(eur/mw)/h"), F.lit("eur_mwh"))
-        s = F.replace(s, F.lit("productname"), F.lit("product"))
-        s = F.regexp_replace(s, r"[\[\]()+\-]", "")
-        return F.regexp_replace(s, r"[/ ]", "_")
-
-    named = rows.select("file", "row", F.transform_keys("cells", lambda k, v: clean(k)).alias("cells"))
+    named = rows.select("file", "row", F.transform_keys("cells", lambda name, value: measure_name(name)).alias("cells"))
     keys = sorted({k for r in named.select(F.explode(F.map_keys("cells")).alias("k")).distinct().collect() for k in [r.k]})
     wide = named.select("file", "row", *[F.col("cells")[k].alias(k) for k in keys])
-    wide = null_tokens(wide, [k for k in keys], TENDER_NULL_TOKENS)
+    wide = alias_columns(null_tokens(wide, keys, TENDER_NULL_TOKENS), {"productname": "product"})
     day_from = F.try_to_timestamp("date_from", F.lit("dd.MM.yyyy")).cast("date")
     day_to = F.try_to_timestamp("date_to", F.lit("dd.MM.yyyy")).cast("date")
     block = product_block("product", day_from, day_to)
