@@ -6,6 +6,7 @@ after the other, so a corpus costs one dictionary lookup for most words.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from wattframe.workers import ship_by_value
 
 ship_by_value(__name__)
 
-KNOWN_PIECES = 400_000  # distinct pieces a task remembers before it starts afresh
+KNOWN_PIECES = 600_000  # distinct pieces remembered before the rarer ones are forgotten
 BATCH_CHARS = 4_000_000  # text encoded at once
 
 
@@ -31,9 +32,19 @@ def text_groups(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
 
 def encode_texts(texts: list[str], known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
     """Packed ids of each text; ``encode`` gets the pieces that ``known`` lacks."""
-    if len(known) > KNOWN_PIECES:
-        known.clear()
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list(set().union(*split).difference(known))
-    known.update(zip(new, encode(new), strict=True))
-    return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+    # Nothing made here refers to itself, so a search for cycles would only cost time.
+    collecting = gc.isenabled()
+    gc.disable()
+    try:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*split)
+        if len(known) > KNOWN_PIECES:
+            # Common pieces are in these texts too, so they stay.
+            for piece in known.keys() - distinct:
+                del known[piece]
+        new = list(distinct.difference(known))
+        known.update(zip(new, encode(new), strict=True))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+    finally:
+        if collecting:
+            gc.enable()

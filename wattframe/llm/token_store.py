@@ -26,7 +26,7 @@ from wattframe.llm.pieces import encode_texts, text_groups
 from wattframe.llm.shared import documents
 from wattframe.llm.word_bpe import WordEncoder
 from wattframe.session import shared_dir
-from wattframe.workers import ship_by_value
+from wattframe.workers import kept_in_worker, ship_by_value
 
 ship_by_value(__name__)
 
@@ -118,6 +118,18 @@ class Shard:
         return start, self.ids[start : int(self.ends[place])]
 
 
+def library_encoder(definition: str) -> WordEncoder:
+    """An encoder that has the tokenizers library merge each distinct word."""
+    tokenizer = Tokenizer.from_str(definition)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) for tokens in map(tokenizer.model.tokenize, words)]
+
+    encoder = WordEncoder(json.loads(definition), encode_words)
+    encoder.vocabulary = tokenizer.get_vocab_size()
+    return encoder
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id`` and write the shards to the new folder ``path``.
 
@@ -131,20 +143,14 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        width = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        encoder = kept_in_worker(("store", definition.value), lambda: library_encoder(definition.value))
+        width = "<u2" if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else "<u4"
         end, part, shard = end_id.to_bytes(4, "little"), TaskContext.get().partitionId(), 0
-
-        def encode_words(words: list[str]) -> list[bytes]:
-            return [struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) for tokens in map(tokenizer.model.tokenize, words)]
-
-        encode = WordEncoder(json.loads(definition.value), encode_words).encode
-        known: dict[str, bytes] = {}
         doc_ids, texts, size = [], [], 0
         for batch in batches:
             for rows, raw in text_groups(batch, "text"):
                 doc_ids += rows.column(0).to_pylist()
-                new = [ids + end for ids in encode_texts(raw, known, encode)]
+                new = [ids + end for ids in encode_texts(raw, encoder.known_pieces, encoder.encode)]
                 texts += new
                 size += sum(map(len, new)) // 4
                 if size >= SHARD_IDS:

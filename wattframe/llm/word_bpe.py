@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from wattframe.llm.pieces import KNOWN_PIECES, encode_texts, text_groups
 from wattframe.llm.shared import documents
-from wattframe.workers import ship_by_value
+from wattframe.workers import kept_in_worker, ship_by_value
 
 ship_by_value(__name__)
 
@@ -52,9 +52,16 @@ class WordEncoder:
         self.letters = byte_letters()
         self.encode_words = encode_words
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}  # kept beside the words by ``encode_texts``
 
     def split(self, piece: str) -> list[str | int]:
         """Words of a piece, and the ids of special tokens between them."""
+        if piece.isascii():
+            # Most pieces are one word, or one with a mark after it.
+            if piece.isalpha():
+                return [piece.lower()]
+            if piece[:-1].isalpha() and not piece[-1].isalnum() and piece.isprintable():
+                return [piece[:-1].lower(), piece[-1]]
         parts: list[str | int] = []
         for part in self.specials.split(piece) if any(map(piece.__contains__, self.special)) else [piece]:
             if part in self.special:
@@ -62,7 +69,8 @@ class WordEncoder:
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            parts += self.words.findall(part.lower())
+            part = part.lower()
+            parts += [part] if part.isalpha() else self.words.findall(part)
         return parts
 
     def encode(self, pieces: list[str]) -> list[bytes]:
@@ -71,9 +79,14 @@ class WordEncoder:
             self.known.clear()
         plans = [self.split(piece) for piece in pieces]
         new = [word for word in set().union(*plans).difference(self.known) if isinstance(word, str)]
-        spelled = ["".join(map(self.letters.__getitem__, word.encode("utf-8", "replace"))) for word in new]
+        # Printable ASCII stands for itself.
+        spelled = [word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace"))) for word in new]
         self.known.update(zip(new, self.encode_words(spelled), strict=True))
-        return [b"".join([self.known[p] if isinstance(p, str) else p.to_bytes(4, "little") for p in plan]) for plan in plans]
+        known = self.known
+        return [
+            known[plan[0]] if len(plan) == 1 and plan[0] in known else b"".join([known[p] if isinstance(p, str) else p.to_bytes(4, "little") for p in plan])
+            for plan in plans
+        ]
 
 
 class WordBpe(WordEncoder):
@@ -229,10 +242,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_column: str = "t
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, known = WordBpe(definition.value), {}
+        bpe = kept_in_worker(("bpe", definition.value), lambda: WordBpe(definition.value))
         for batch in batches:
             for part, texts in text_groups(batch, text_column):
-                ids = encode_texts(texts, known, bpe.encode)
+                ids = encode_texts(texts, bpe.known_pieces, bpe.encode)
                 columns = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([bpe.decode(i) for i in ids], pa.string())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *(f.name for f in added)])
 
