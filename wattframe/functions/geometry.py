@@ -57,6 +57,15 @@ def strictly_within(geometry: str, px: str, py: str, tol: float = EDGE_TOLERANCE
     return F.expr(strictly_within_sql(geometry, px, py, tol))
 
 
+def edge_near_box_sql(geometry: str, x0: str, y0: str, width: str) -> str:
+    """SQL: an edge of the multipolygon may touch the square; never false where one does."""
+    return (
+        f"exists({geometry}, poly -> exists(poly, ring -> exists({_edges('ring')}, e -> "
+        f"least(e.ax, e.bx) <= {x0} + {width} AND greatest(e.ax, e.bx) >= {x0} AND "
+        f"least(e.ay, e.by) <= {y0} + {width} AND greatest(e.ay, e.by) >= {y0})))"
+    )
+
+
 def _ring_moments(ring: str) -> str:
     """SQL: twice the signed area and the first moments (×6) of one ring."""
     cross = "(e.ax * e.by - e.bx * e.ay)"

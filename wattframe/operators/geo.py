@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattframe.functions.geometry import bounding_box, centroid, strictly_within_sql
+from wattframe.functions.geometry import bounding_box, centroid, edge_near_box_sql, strictly_within_sql
 from wattframe.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -74,6 +74,55 @@ def assign_zone(
     )
 
 
+# Points that a cell may hold before its tile is cut finer, and the finest cut: 2**10 cells a side.
+CELL_POINTS = 10_000
+DEEPEST_CUT = 10
+
+
+def locate_points(
+    points: DataFrame,
+    polygons: DataFrame,
+    zone: str,
+    x: str = "longitude",
+    y: str = "latitude",
+    geometry: str = "geometry",
+    default: str = "x",
+    step: float = 1.0,
+    cell_points: int = CELL_POINTS,
+) -> DataFrame:
+    """Add to every point the smallest ``zone`` whose polygon strictly contains it, else ``default``.
+
+    For many points that crowd together, such as buildings. Tiles of ``step`` degrees are
+    cut into cells, the finer the more points they hold, so a town spreads over many tasks.
+    Each occupied cell learns once which polygons reach it. Where one covers the whole cell,
+    its points need no further test; only cells on a border carry the polygon itself.
+    All rows and columns of ``points`` stay. Points without coordinates get ``default``.
+    """
+    tile = {"_tx": F.floor(F.col(x) / step), "_ty": F.floor(F.col(y) / step)}
+    tiled = points.withColumns(tile)
+    cuts = F.ceil(F.log2(F.greatest(F.count("*") / cell_points, F.lit(1.0))) / 2)
+    # One row per tile, of which the globe has at most 360 x 180 at one degree.
+    sides = F.broadcast(tiled.groupBy("_tx", "_ty").agg(F.pow(2, F.least(cuts, F.lit(DEEPEST_CUT))).cast("long").alias("_side")))
+    placed = tiled.join(sides, ["_tx", "_ty"], "left")
+    for c, t, v in (("_cx", "_tx", x), ("_cy", "_ty", y)):
+        placed = placed.withColumn(c, F.least(F.floor((F.col(v) / step - F.col(t)) * F.col("_side")), F.col("_side") - 1))
+
+    cell = ["_tx", "_ty", "_cx", "_cy"]
+    width = F.lit(step) / F.col("_side")
+    occupied = placed.select(*cell, "_side").dropna().distinct().select(
+        *cell, (F.col("_tx") * step + F.col("_cx") * width).alias("_x0"), (F.col("_ty") * step + F.col("_cy") * width).alias("_y0"), width.alias("_width"))
+    tiles = tile_grid(polygons.select(F.col(zone).alias("_zone"), F.col(geometry).alias("_shape")), "_shape", step).withColumnsRenamed({"tx": "_tx", "ty": "_ty"})
+    x1, y1 = F.col("_x0") + F.col("_width"), F.col("_y0") + F.col("_width")
+    near = occupied.join(tiles, ["_tx", "_ty"]).filter(
+        (F.col("_box.xmin") <= x1) & (F.col("_box.xmax") >= F.col("_x0")) & (F.col("_box.ymin") <= y1) & (F.col("_box.ymax") >= F.col("_y0")))
+    near = near.withColumns({"_mx": F.col("_x0") + F.col("_width") / 2, "_my": F.col("_y0") + F.col("_width") / 2})
+    covers = ~F.expr(edge_near_box_sql("_shape", "_x0", "_y0", "_width")) & F.expr(strictly_within_sql("_shape", "_mx", "_my"))
+    known = near.withColumn("_covers", covers).groupBy(*cell).agg(
+        F.collect_list(F.struct("_zone", "_covers", F.when(~F.col("_covers"), F.col("_shape")).alias("_shape"))).alias("_near"))
+    inside = F.expr(f"array_min(transform(filter(_near, z -> z._covers OR {strictly_within_sql('z._shape', f'`{x}`', f'`{y}`')}), z -> z._zone))")
+    return placed.join(known, cell, "left").select(*points.columns, F.coalesce(inside, F.lit(default)).alias(zone))
+
+
 def region_centroids(regions: DataFrame, geometry: str = "geometry") -> DataFrame:
     """Add ``longitude`` and ``latitude``: the planar area-weighted centroid in degrees."""
     c = centroid(geometry)

@@ -9,16 +9,19 @@ hourly rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattframe.functions.geometry import strictly_within_sql
 from wattframe.functions.numbers import snap, wind_speed
 from wattframe.functions.times import time_bucket
 from wattframe.operators.geo import assign_zone, coverage_hull, point_in_polygon
 from wattframe.operators.joins import broadcast_if_small
 from wattframe.operators.series import deaccumulate
 from wattframe.session import dataset_store_root, read_table
-from wattframe.sinks.tables import TableStore, keep_best
+from wattframe.sinks.tables import TableStore, keep_best, skip_loaded
 
 CELL = ["latitude", "longitude"]
 CELL_COLUMNS = (
@@ -116,6 +119,37 @@ def cell_zones(cell_table: DataFrame, region_table: DataFrame, level: int = 3) -
     return assign_zone(cell_table.select(*CELL).distinct(), level_regions, CELL, "nuts_id", default="x")
 
 
+# Sea areas as (zone, outline of longitude and latitude): the German Bight, then the waters east of it.
+SEA_ZONES = (
+    ("100000", ((3.0, 54.05), (7.05, 54.05), (7.05, 57.0), (3.0, 57.0), (3.0, 54.05))),
+    ("100001", ((6.55, 54.55), (17.0, 54.55), (17.0, 57.0), (6.55, 57.0), (6.55, 54.55))),
+)
+Areas = Sequence[tuple[str, Sequence[tuple[float, float]]]]
+
+
+def overlay_zones(points: DataFrame, areas: Areas, zone: str = "zone") -> DataFrame:
+    """Let each area in turn take over the points strictly inside its closed outline; later ones win."""
+    for name, outline in areas:
+        corners = ", ".join(f"named_struct('x', {float(x)!r}D, 'y', {float(y)!r}D)" for x, y in outline)
+        inside = F.expr(strictly_within_sql(f"array(array(array({corners})))", "longitude", "latitude"))
+        points = points.withColumn(zone, F.when(inside, name).otherwise(F.col(zone)))
+    return points
+
+
+def weather_zone_map(spark: SparkSession, source_dir: str, store: TableStore | None = None, areas: Areas = SEA_ZONES) -> DataFrame:
+    """One zone per weather cell: its level-3 region, ``0`` outside all, or the sea area laid over it.
+
+    The map is a table of its own. Later calls only place cells that it lacks.
+    """
+    store = store or TableStore(spark, dataset_store_root(spark, source_dir, "weather"))
+    known = store.read("weather_zones") if store.exists("weather_zones") else None
+    new = skip_loaded(grid_points(spark, source_dir), known, CELL)
+    if known is None or not new.isEmpty():
+        level3 = regions(spark, source_dir).filter(F.col("levl_code") == 3).select(F.col("nuts_id").alias("zone"), "geometry")
+        store.append(overlay_zones(assign_zone(new, level3, CELL, "zone", default="0"), areas), "weather_zones")
+    return store.read("weather_zones").select(*CELL, "zone")
+
+
 def regional_weather(cell_table: DataFrame, zones: DataFrame) -> DataFrame:
     joined = cell_table.join(broadcast_if_small(zones.filter(F.col("nuts_id") != "x")), CELL, "inner")
     return joined.groupBy("time", F.col("nuts_id").alias("nuts")).agg(
