@@ -77,8 +77,8 @@ def test_month_layout_prunes_partitions(spark, sf001, scratch_dir):
     store = TableStore(spark, scratch_dir)
     meters.write_consumption_by_month(spark, sf001, store)
     df = meters.read_months(store, "consumption_by_month", "2024-03-05 00:00:00", "2024-04-10 00:00:00")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan
+    opened = {path.split("/month=")[1].split("/")[0] for path in df.inputFiles()}
+    assert opened == {"2024-03-01", "2024-04-01"} and len(store.read("consumption_by_month").select("month").distinct().collect()) > 2
     months = {r.month for r in df.select("month").distinct().collect()}
     assert months <= {dt.date(2024, 3, 1), dt.date(2024, 4, 1)}
     direct = meters.consumption(spark, sf001).filter(
@@ -87,6 +87,23 @@ def test_month_layout_prunes_partitions(spark, sf001, scratch_dir):
     assert df.count() == direct.count()
 
 
+def test_time_range_opens_only_partitions_that_hold_it(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    times = ["2024-01-05 00:00:00", "2024-01-31 12:00:00", "2024-02-01 00:00:00", "2024-03-09 08:30:00.5", None]
+    rows = spark.createDataFrame([(t, str(t)[:7]) for t in times], "ts string, part string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    store.replace(rows, "t", partition_by=["part"], time_bounds="ts")
+    for first, last, parts in [
+        ("2024-01-31 12:00:00", "2024-02-01 00:00:00", ["2024-01", "2024-02"]),
+        ("2024-01-31 12:00:01", "2024-01-31 23:00:00", []),
+        ("2024-03-09 08:30:00.5", "2025-01-01 00:00:00", ["2024-03"]),
+    ]:
+        found = store.read("t", between=("ts", first, last))
+        assert sorted({path.split("/part=")[1].split("/")[0] for path in found.inputFiles()}) == parts
+        assert found.count() == len(parts)
+    with pytest.raises(ValueError, match="time bounds"):
+        store.append(rows, "t", partition_by=["part"])
+
+
 def test_month_layout_sorted_within_files(spark, sf001, scratch_dir):
     store = TableStore(spark, scratch_dir)
     stored = meters.write_consumption_by_month(spark, sf001, store)

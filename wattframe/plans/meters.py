@@ -209,22 +209,18 @@ MONTH_LAYOUT = {"partition_by": ["month"], "sort_within": ["meter_id", "ts"]}
 def write_consumption_by_month(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store consumption partitioned by month, rows ordered by meter then time.
 
-    Returns the stored table read back. ``read_months`` turns a time range into
-    a month filter so a range read only opens the overlapping partitions.
+    Returns the stored table read back. The store notes the times of every month, so
+    ``store.read`` with a range of ``ts`` opens only the overlapping ones.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "meters"))
     rows = consumption(spark, source_dir).withColumn("month", F.trunc("ts", "month"))
-    store.replace(rows, "consumption_by_month", **MONTH_LAYOUT)
+    store.replace(rows, "consumption_by_month", time_bounds="ts", **MONTH_LAYOUT)
     return store.read("consumption_by_month").select(*CONSUMPTION_COLUMNS, "month")
 
 
 def read_months(store: TableStore, table: str, start: str, end: str, time: str = "ts") -> DataFrame:
-    """Range read of a month-partitioned table: prunes partitions, then filters rows."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    return store.read(table).filter(
-        (F.col("month") >= F.trunc(lo, "month")) & (F.col("month") <= F.trunc(hi, "month"))
-    ).filter((F.col(time) >= lo) & (F.col(time) <= hi))
+    """Rows of a time range, both ends included; only the months that overlap it are opened."""
+    return store.read(table, between=(time, start, end))
 
 
 def export_load_profile(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

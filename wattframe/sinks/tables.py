@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.window import Window
 
 VERSION_PREFIX = "version="
 MANIFEST = "_partitions.json"
+BOUNDS = "_bounds.json"
 PART_COLUMN = "_part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -93,11 +95,18 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
-    def read(self, table: str, merge_schema: bool = True, partitions=None) -> DataFrame:
-        """Current snapshot; ``partitions`` limits a manifest table to those partition values."""
+    def read(self, table: str, merge_schema: bool = True, partitions=None, between: tuple[str, str, str] | None = None) -> DataFrame:
+        """Current snapshot; ``partitions`` limits a manifest table to those partition values.
+
+        ``between`` (time column, first and last time, both included) keeps the rows of a
+        time range. Of a table written with ``time_bounds`` on that column, only partitions
+        that hold such times are opened.
+        """
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no committed snapshot under {self.root}")
+        if between:
+            return self._read_between(table, path, *between)
         manifest = self._manifest(path)
         reader = self.spark.read.option("mergeSchema", str(merge_schema).lower())
         if manifest is None:
@@ -111,9 +120,34 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return reader.schema(schema).parquet(*wanted.values())
 
-    def _manifest(self, snapshot: str) -> dict | None:
+    def _read_between(self, table: str, path: str, column: str, first: str, last: str) -> DataFrame:
+        bounds = self._manifest(path, BOUNDS)
+        rows = self.read(table)
+        if bounds and bounds["column"] == column:
+            low, high = datetime.fromisoformat(first), datetime.fromisoformat(last)
+            held = [folder for folder, least, most in bounds["partitions"] if datetime.fromisoformat(least) <= high and datetime.fromisoformat(most) >= low]
+            reader = self.spark.read.schema(rows.schema).option("basePath", path)
+            rows = reader.parquet(*held) if held else self.spark.createDataFrame([], rows.schema)
+        kind = rows.schema[column].dataType
+        return rows.filter(F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
+
+    def _write_bounds(self, path: str, partition: str, column: str) -> None:
+        """Note the smallest and greatest time of every partition beside its snapshot."""
+        folders = self._partition_folders(path, partition)
+        times = self.spark.read.parquet(path).groupBy(F.col(partition).cast("string").alias("value")).agg(
+            F.min(column).cast("string").alias("least"), F.max(column).cast("string").alias("most"))
+        partitions = [(folders[_partition_key(row.value)], row.least, row.most) for row in times.collect() if row.least is not None]
+        self._write_json(path, BOUNDS, {"column": column, "partitions": partitions})
+
+    def _write_json(self, folder: str, name: str, value: dict) -> None:
+        fs, _, jvm = self._fs(folder)
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, name), False)
+        out.write(bytearray(json.dumps(value).encode("utf-8")))
+        out.close()
+
+    def _manifest(self, snapshot: str, name: str = MANIFEST) -> dict | None:
         fs, _, jvm = self._fs(snapshot)
-        mpath = jvm.org.apache.hadoop.fs.Path(snapshot, MANIFEST)
+        mpath = jvm.org.apache.hadoop.fs.Path(snapshot, name)
         if not fs.exists(mpath):
             return None
         stream = fs.open(mpath)
@@ -126,9 +160,7 @@ class TableStore:
         fs, _, jvm = self._fs(snapshot)
         Path = jvm.org.apache.hadoop.fs.Path
         fs.mkdirs(Path(snapshot))
-        out = fs.create(Path(snapshot, MANIFEST), False)
-        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
-        out.close()
+        self._write_json(snapshot, MANIFEST, manifest)
         fs.create(Path(snapshot, "_SUCCESS"), False).close()
 
     def partition_values(self, table: str) -> list[str]:
@@ -178,14 +210,18 @@ class TableStore:
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        time_bounds: str | None = None,
     ) -> str:
         """Write ``df`` as the next snapshot of ``table`` and return its path.
 
         With ``sort_within``, the files of each partition folder, read in part
-        order, are one sorted sequence.
+        order, are one sorted sequence. ``time_bounds`` names a time column by whose
+        ranges ``read`` may skip partitions.
         """
         path = self._next_path(table)
         _write(df, path, "overwrite", partition_by, sort_within, cluster_by)
+        if time_bounds:
+            self._write_bounds(path, partition_by[0], time_bounds)
         return path
 
     def append(
@@ -215,6 +251,8 @@ class TableStore:
         if changed:
             merged = union_by_name([stored, df])
             return self.replace(merged, table, partition_by, sort_within)
+        if self._manifest(current, BOUNDS):
+            raise ValueError(f"table {table!r} keeps time bounds; replace it instead of appending")
         _write(df, current, "append", partition_by, sort_within, ())
         return current
 
