@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattframe.llm.shared import documents, durable
+from wattframe.llm.shared import documents, durable, keeps_columns
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
 BLOCK_WORDS = 1_000_000
@@ -160,6 +160,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     return taken.select("doc_id", "size", "source", "source_size", "target", F.array_compact(shards).alias("shards"), "key")
 
 
+@keeps_columns("doc_id", "text", "source")
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per copy taken, shard by shard in random order."""
     plan = plan_mix(docs, weights, share, most, seed).where(F.size("shards") > 0).select(F.col("key").alias("mix_key"), F.col("shards").alias("mix_shards"))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattframe.llm.shared import connected_components, documents, durable
+from wattframe.llm.shared import connected_components, documents, durable, keeps_columns
 from wattframe.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -206,6 +206,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each group of near duplicates, with all its columns: the one with the smallest id.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,27 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents")
 
 
+def keeps_columns(*used: str) -> Callable:
+    """Let a step over documents see only the columns it ``used``, whatever the others are called.
+
+    The others travel in one column beside them and come back in their old places.
+    """
+
+    def wrap(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(step)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            others = [c for c in docs.columns if c not in used]
+            if not others:
+                return step(docs, *args, **options)
+            packed = docs.select(*[c for c in docs.columns if c in used], F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns"))
+            done = step(packed, *args, **options)
+            return done.select(*[F.col(c) if c in used else F.col("other_columns")[c].alias(c) for c in docs.columns])
+
+        return run
+
+    return wrap
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's checkpoint folder.
 
