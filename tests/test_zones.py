@@ -82,3 +82,20 @@ def test_zone_map_overlays_in_order_and_places_only_new_cells(spark, scratch_dir
     more = weather.weather_zone_map(spark, folder("two", [*cells, (52.0, 7.0)]), store)
     assert more.count() == 6 and files < set(more.inputFiles())
     assert weather.weather_zone_map(spark, f"{scratch_dir}/two", store).count() == 6
+
+
+def heat_file(spark, folder, features):
+    """One made-up file of equal square buildings inside one region."""
+    ring = "[[[500000,5500000],[500010,5500000],[500010,5500010],[500000,5500010],[500000,5500000]]]"
+    one = '{"type":"Feature","properties":{"objectid":%d,"nutzung":"Wohnen","wb_mwh":2.0,"flaeche_m2":100.0},"geometry":{"type":"Polygon","coordinates":' + ring + "}}"
+    crs = '{"type":"name","properties":{"name":"urn:ogc:def:crs:EPSG::25832"}}'
+    body = f'{{"type":"FeatureCollection","crs":{crs},"features":[{",".join(one % i for i in range(features))}]}}'.encode()
+    files = spark.createDataFrame([("landing/heat/large.geojson", body, len(body))], "path string, content binary, size long")
+    files.write.parquet(f"{folder}/landed_files.parquet")
+
+
+def test_one_file_of_many_buildings_loads(spark, scratch_dir):
+    # Were the file kept beside each of its features, these rows would take 80 GB.
+    heat_file(spark, scratch_dir, 20_000)
+    got = landed.load_heat_density(spark, scratch_dir, TableStore(spark, f"{scratch_dir}/store"))
+    assert got.selectExpr("count(*)", "count(distinct objectid)", "min(srid)", "max(xmax)").first()[:] == (20_000, 20_000, 25832, 500010.0)
