@@ -99,3 +99,10 @@ def test_one_file_of_many_buildings_loads(spark, scratch_dir):
     heat_file(spark, scratch_dir, 20_000)
     got = landed.load_heat_density(spark, scratch_dir, TableStore(spark, f"{scratch_dir}/store"))
     assert got.selectExpr("count(*)", "count(distinct objectid)", "min(srid)", "max(xmax)").first()[:] == (20_000, 20_000, 25832, 500010.0)
+
+
+def test_demand_of_one_file_of_many_buildings(spark, data_root, scratch_dir):
+    heat_file(spark, scratch_dir, 20_000)
+    weather.regions(spark, f"{data_root}/sf0.01").write.parquet(f"{scratch_dir}/regions.parquet")
+    got = landed.heat_demand_by_region(spark, scratch_dir, TableStore(spark, f"{scratch_dir}/store")).drop("nuts_id").collect()
+    assert [row[:] for row in got] == [("Wohnen", 20_000, 40_000.0, 2_000_000.0)]
