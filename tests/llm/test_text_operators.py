@@ -162,6 +162,17 @@ def passes(kind, value):
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def test_the_score_learns_from_every_candidate(spark):
+    """More candidates than any sample held, with ten digits if right and four if wrong."""
+    digits = "if(id % 3 = 0, lpad(id % 10000, 4, '7'), lpad(id, 10, '7'))"
+    span = f"named_struct('kind', 'phone', 'start', int(id), 'end', int(id) + 9, 'valid', id % 3 <> 0, 'value', {digits}, 'before', '', 'after', '')"
+    candidates = spark.range(60_000).selectExpr(f"array({span}) as pii_strict")
+    assert personal_data.count_formats(candidates).groupBy().sum("n").first()[0] == 60_000
+    score, least = personal_data.fit_score(candidates)
+    judged = candidates.selectExpr("explode(pii_strict) as c").selectExpr("c.valid", f"{score} >= {least}D as counts").distinct().collect()
+    assert {row[:] for row in judged} == {(True, True), (False, False)}
+
+
 def test_personal_data_matches_plain_rules(spark):
     rng = random.Random(2)
     parts = ["a.b@c.de", "x@y", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (017) 555-7713", "1.2.3.4", "1.2.3.400", "00001.2.3.4", "😀", "é", "@", ".", "+", "-", "_x@d.e", "7", " ", "\n", "word"]

@@ -13,6 +13,8 @@ at which held-out candidates are right often enough.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,7 +48,6 @@ NEEDS = {
     "loose_email": "contains({0}, 'at)') or contains({0}, 'at]')",
     "loose_phone": "{0} rlike '[0-9][.-][0-9]'",
 }
-TRAINING_SPANS = 20_000  # candidates the trees are fitted on, and as many again for the threshold
 PRECISION = 0.98
 SPAN = "struct<kind:string,start:int,end:int,valid:boolean,value:string,before:string,after:string>"
 # Format and context of a candidate c, as numbers.
@@ -98,37 +99,53 @@ def with_candidates(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("pii_strict", F.concat(*strict)).withColumn("pii_loose", F.concat(*loose)).drop("pii_text", *strict, *loose)
 
 
-def tree_sql(node) -> str:
-    """A regression tree's prediction as SQL over the features of c."""
+def tree_sql(node, features: Sequence[str]) -> str:
+    """A regression tree's prediction as SQL over the features."""
     if node.subtreeDepth() == 0:
         return f"{node.prediction()}D"
     split = node.split()
-    feature = [*FEATURES.values()][split.featureIndex()]
-    return f"if({feature} <= {split.threshold()}D, {tree_sql(node.leftChild())}, {tree_sql(node.rightChild())})"
+    return f"if({features[split.featureIndex()]} <= {split.threshold()}D, {tree_sql(node.leftChild(), features)}, {tree_sql(node.rightChild(), features)})"
+
+
+def count_formats(candidates: DataFrame) -> DataFrame:
+    """How many distinct candidates of ``pii_strict`` share each set of features, label and half.
+
+    Features are small numbers, so these rows stay few however many candidates there are.
+    """
+    spans = candidates.select(F.explode("pii_strict").alias("c")).select("c").distinct()
+    features = [F.expr(f"double({sql})").alias(name) for name, sql in FEATURES.items()]
+    rows = spans.select(F.pmod(F.xxhash64("c"), F.lit(2)).alias("half"), F.expr("double(c.valid)").alias("label"), *features)
+    return rows.groupBy("half", "label", *FEATURES).agg(F.count("*").cast("double").alias("n"))
+
+
+def fit_trees(formats: DataFrame, features: Sequence[str]) -> str:
+    """Boosted trees for the label, as SQL in which ``features`` stand for the features in order."""
+    assembled = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(formats)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(assembled)
+    trees = zip(model.treeWeights, model._java_obj.trees(), strict=True)
+    return " + ".join(f"{weight}D * {tree_sql(tree.rootNode(), features)}" for weight, tree in trees)
 
 
 def fit_score(candidates: DataFrame) -> tuple[str, float]:
     """Boosted trees as a SQL score of a candidate c, and the score from which it counts.
 
-    ``candidates`` has ``pii_strict``. At most twice TRAINING_SPANS distinct candidates are
-    used, chosen by hash. With verdicts of one kind only there is nothing to learn, and no
-    score is high enough.
+    ``candidates`` has ``pii_strict``. All distinct candidates are used: each half is scored
+    by trees that learned from the other half, which gives the threshold, and the returned
+    score learned from both. With verdicts of one kind only in a half there is nothing to
+    learn, and no score is high enough.
     """
-    spans = candidates.select(F.explode("pii_strict").alias("c")).select("c").distinct().withColumn("order", F.xxhash64("c"))
-    spans = spans.orderBy("order").limit(2 * TRAINING_SPANS)
-    rows = durable(spans.select("c", "order", F.expr("double(c.valid)").alias("label"), *(F.expr(f"double({sql})").alias(name) for name, sql in FEATURES.items())))
-    fit, held = rows.where("order % 2 = 0"), rows.where("order % 2 <> 0")
-    if fit.select("label").distinct().count() < 2:
+    formats = durable(count_formats(candidates))
+    if formats.select("half", "label").distinct().count() < 4:
         return "0D", 1.0
-    assembled = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(fit)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(assembled)
-    trees = zip(model.treeWeights, model._java_obj.trees(), strict=True)
-    score = " + ".join(f"{weight}D * {tree_sql(tree.rootNode())}" for weight, tree in trees)
+    halves = [formats.where(F.col("half") == half) for half in (0, 1)]
+    # Rounded down, so that a candidate with the very score that sets the threshold reaches it.
+    scores = [F.expr(f"floor(({fit_trees(half, [*FEATURES])}) * 1000) / 1000D").alias("score") for half in halves]
+    held = halves[0].select("label", "n", scores[1]).union(halves[1].select("label", "n", scores[0]))
     above = Window.orderBy(F.col("score").desc())
-    right = held.select("label", F.expr(f"round({score}, 3)").alias("score")).groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    right = held.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     right = right.select("score", (F.sum("right").over(above) / F.sum("n").over(above)).alias("precision"))
     lowest = right.where(F.col("precision") >= PRECISION).agg(F.min("score")).first()[0]
-    return (score, float(lowest)) if lowest is not None else ("0D", 1.0)
+    return (fit_trees(formats, [*FEATURES.values()]), float(lowest)) if lowest is not None else ("0D", 1.0)
 
 
 def accepted(score: str, least: float) -> str:
