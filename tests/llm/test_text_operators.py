@@ -173,6 +173,14 @@ def test_the_score_learns_from_every_candidate(spark):
     assert {row[:] for row in judged} == {(True, True), (False, False)}
 
 
+def test_redaction_learns_from_every_document(spark, monkeypatch):
+    counted, count = [], personal_data.count_formats
+    monkeypatch.setattr(personal_data, "count_formats", lambda c: counted.append(count(c).groupBy().sum("n").first()[0]) or count(c))
+    docs = spark.range(45_000).selectExpr("id as doc_id", "concat('call +49 ', 100000000 + id) as text")
+    assert personal_data.redact_personal_data(docs).where("text = 'call [PHONE]'").count() == 45_000
+    assert counted == [45_000]
+
+
 def test_personal_data_matches_plain_rules(spark):
     rng = random.Random(2)
     parts = ["a.b@c.de", "x@y", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (017) 555-7713", "1.2.3.4", "1.2.3.400", "00001.2.3.4", "😀", "é", "@", ".", "+", "-", "_x@d.e", "7", " ", "\n", "word"]
