@@ -173,6 +173,25 @@ def test_the_score_learns_from_every_candidate(spark):
     assert {row[:] for row in judged} == {(True, True), (False, False)}
 
 
+def test_trees_place_splits_by_all_rows():
+    # Spark samples the larger of 10,000 and the squared number of bins.
+    assert all(max(personal_data.tree_bins(n) ** 2, 10_000) >= n for n in (0, 10_000, 10_001, 65_536, 3_000_000))
+
+
+def test_trees_read_few_partitions(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data, "fit_trees", lambda formats, features: seen.append(formats.rdd.getNumPartitions()) or "0D")
+    # Made-up addresses, half of them impossible.
+    texts = [(i, f"host {i % 250}.1.{i}.{9 if i % 2 else 999} up") for i in range(200)]
+    found = personal_data.with_candidates(spark.createDataFrame(texts, "doc_id long, text string"), "text").repartition(50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        personal_data.fit_score(found)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert seen and max(seen) <= personal_data.FORMAT_TASKS
+
+
 def test_redaction_learns_from_every_document(spark, monkeypatch):
     counted, count = [], personal_data.count_formats
     monkeypatch.setattr(personal_data, "count_formats", lambda c: counted.append(count(c).groupBy().sum("n").first()[0]) or count(c))

@@ -13,6 +13,7 @@ at which held-out candidates are right often enough.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
@@ -49,6 +50,7 @@ NEEDS = {
     "loose_phone": "{0} rlike '[0-9][.-][0-9]'",
 }
 PRECISION = 0.98
+FORMAT_TASKS = 4
 SPAN = "struct<kind:string,start:int,end:int,valid:boolean,value:string,before:string,after:string>"
 # Format and context of a candidate c, as numbers.
 FEATURES = {
@@ -118,10 +120,18 @@ def count_formats(candidates: DataFrame) -> DataFrame:
     return rows.groupBy("half", "label", *FEATURES).agg(F.count("*").cast("double").alias("n"))
 
 
+def tree_bins(rows: int) -> int:
+    """Bins per feature with which Spark's trees place their splits by all rows.
+
+    Beyond 10,000 rows they would look at a sample of as many rows as the square of the bins.
+    """
+    return 32 if rows <= 10_000 else math.isqrt(rows) + 1
+
+
 def fit_trees(formats: DataFrame, features: Sequence[str]) -> str:
     """Boosted trees for the label, as SQL in which ``features`` stand for the features in order."""
     assembled = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(formats)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(assembled)
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=tree_bins(formats.count()), seed=1, weightCol="n").fit(assembled)
     trees = zip(model.treeWeights, model._java_obj.trees(), strict=True)
     return " + ".join(f"{weight}D * {tree_sql(tree.rootNode(), features)}" for weight, tree in trees)
 
@@ -134,7 +144,8 @@ def fit_score(candidates: DataFrame) -> tuple[str, float]:
     score learned from both. With verdicts of one kind only in a half there is nothing to
     learn, and no score is high enough.
     """
-    formats = durable(count_formats(candidates))
+    # Few rows that the trees read a hundred times: more tasks would only add memory and time.
+    formats = durable(count_formats(candidates).coalesce(FORMAT_TASKS))
     if formats.select("half", "label").distinct().count() < 4:
         return "0D", 1.0
     halves = [formats.where(F.col("half") == half) for half in (0, 1)]
