@@ -354,6 +354,13 @@ def test_quality_model_tells_junk_from_unseen_prose(spark):
     assert quality.keep_good_documents(docs, trusted).columns == docs.columns
 
 
+def test_trigram_counts_add_up_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "HELD_GRAMS", 5)
+    docs = spark.createDataFrame([("abab",), ("abc",), (None,), ("abab",)], "text string").coalesce(1)
+    counts = {r.gram.to_bytes(3): r.n for r in quality.count_trigrams(docs).collect()}
+    assert counts == {b"\n\na": 3, b"\nab": 3, b"aba": 2, b"bab": 2, b"ab\n": 2, b"abc": 1, b"bc\n": 1, b"\n\n\n": 1}
+
+
 def test_quality_without_trusted_text_keeps_all(spark):
     docs = odd_documents(spark)
     assert quality.score_quality(docs, docs.limit(0)).where("kept").count() == docs.count()

@@ -26,6 +26,7 @@ ship_by_value(__name__)
 NORMAL = 0.998  # share of a language's trusted documents that its threshold keeps
 PRIOR_BYTES = 200  # so many bytes of average text are added to each document, for the short ones
 BATCH_BYTES = 4_000_000
+HELD_GRAMS = 1_000_000  # counts of single texts that a task holds before it adds them up
 
 
 def trigrams(text: bytes, codes: np.ndarray, n: int) -> np.ndarray:
@@ -34,17 +35,30 @@ def trigrams(text: bytes, codes: np.ndarray, n: int) -> np.ndarray:
     return (symbols[:-2] * n + symbols[1:-1]) * n + symbols[2:]
 
 
+def summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per trigram with the sum of its counts."""
+    seen, place = np.unique(np.concatenate(grams), return_inverse=True)
+    total = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total)], ["gram", "n"])
+
+
 def count_trigrams(texts: DataFrame) -> DataFrame:
     """Counts of byte trigrams over all rows of ``texts(text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, codes = np.zeros(1 << 24, np.int64), np.arange(256)
+        # Only trigrams that occur take memory; most of the 2**24 never do.
+        codes, grams, counts, held = np.arange(256), [], [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 found, n = np.unique(trigrams((text or "").encode("utf-8", "replace"), codes, 256), return_counts=True)
-                total[found] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["gram", "n"])
+                grams.append(found)
+                counts.append(n)
+                held += len(found)
+                if held > HELD_GRAMS:
+                    yield summed(grams, counts)
+                    grams, counts, held = [], [], 0
+        if grams:
+            yield summed(grams, counts)
 
     return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
