@@ -54,6 +54,7 @@ def winner_order() -> list[Column]:
 # Stored consumption is partitioned by month of ts: a merge rewrites only the
 # months its batch touches, and each month's rows are ordered by meter and time.
 CONSUMPTION_LAYOUT = {"partition_by": ["month"], "sort_within": ["meter_id", "ts"]}
+MONTHLY_KEYS = ("month", *CONSUMPTION_KEYS)  # the same key, in the order of the layout
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ def load_smart_meters(spark: SparkSession, source_dir: str, store: TableStore |
     leaves the table unchanged.
     """
     store = store or TableStore(spark, dataset_store_root(spark, source_dir, "meters"))
-    batch = with_month(parse_readings(read_table(spark, source_dir, "meter_readings")))
-    store.merge(batch, "consumption", CONSUMPTION_KEYS, winner_order(), **CONSUMPTION_LAYOUT)
+    readings = read_table(spark, source_dir, "meter_readings")
+    store.merge(with_month(parse_readings(readings)), "consumption", MONTHLY_KEYS, winner_order(), n_rows=readings.count(), **CONSUMPTION_LAYOUT)
     return store.read("consumption").select(*CONSUMPTION_COLUMNS)
 
 

@@ -48,7 +48,7 @@ def merge_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
-        store.merge(rows, table, keys, order, partition_by=partition_by, sort_within=sort_within)
+        store.merge(rows, table, keys, order, partition_by=partition_by, sort_within=sort_within, n_rows=batch.count())
         if after_merge is not None:
             after_merge(rows, batch_id)
 
