@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from wattframe.plans.meters import (
     CONSUMPTION_COLUMNS,
     CONSUMPTION_SQL,
-    CONSUMPTION_KEYS,
     CONSUMPTION_LAYOUT,
+    MONTHLY_KEYS,
     parse_readings,
     winner_order,
     with_month,
@@ -36,7 +36,7 @@ def ingest_meter_stream(
     """Merge landed reading files into ``consumption`` as they arrive; returns the table."""
     stream = file_stream(spark, landing_dir, READING_SCHEMA, max_files_per_trigger)
     merge_stream(
-        stream, store, "consumption", CONSUMPTION_KEYS, winner_order(), checkpoint,
+        stream, store, "consumption", MONTHLY_KEYS, winner_order(), checkpoint,
         prepare=lambda df: with_month(parse_readings(df)), **CONSUMPTION_LAYOUT,
     )
     return store.read("consumption").select(*CONSUMPTION_COLUMNS)
@@ -51,16 +51,18 @@ def hourly_from(consumption: DataFrame) -> DataFrame:
 def refresh_hours(store: TableStore, batch: DataFrame) -> None:
     """Recompute the hours a batch touched from ``consumption`` and swap them into ``hourly_load``.
 
-    Only the consumption months the batch touched are read.
+    Only the consumption months the batch touched are read. Their readings are summed up
+    before hours are compared, so that no shuffle moves single readings.
     """
-    touched = batch.select(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).distinct()
-    months = [r[0] for r in batch.select("month").distinct().collect()]
-    stored = store.read("consumption", partitions=months)
-    fresh = hourly_from(stored.join(touched, F.date_trunc("hour", "ts") == touched.hour, "left_semi"))
+    touched = batch.select("month", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).distinct().persist()
+    months = [r[0] for r in touched.select("month").distinct().collect()]
+    hours = touched.select("hour")
+    fresh = hourly_from(store.read("consumption", partitions=months)).join(hours, "hour", "left_semi")
     if store.exists("hourly_load"):
-        kept = store.read("hourly_load").join(touched, "hour", "left_anti")
+        kept = store.read("hourly_load").join(hours, "hour", "left_anti")
         fresh = kept.select(*HOURLY_COLUMNS).unionByName(fresh.select(*HOURLY_COLUMNS))
     store.replace(fresh.select(*HOURLY_COLUMNS), "hourly_load")
+    touched.unpersist()
 
 
 def emitted_hours_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
@@ -94,7 +96,7 @@ def hourly_load_stream(
     )
     stream = file_stream(spark, landing_dir, READING_SCHEMA, max_files_per_trigger)
     merge_stream(
-        stream, store, "consumption", CONSUMPTION_KEYS, winner_order(), f"{checkpoint_root}/merge",
+        stream, store, "consumption", MONTHLY_KEYS, winner_order(), f"{checkpoint_root}/merge",
         prepare=lambda df: with_month(parse_readings(df)), after_merge=lambda rows, _: refresh_hours(store, rows),
         **CONSUMPTION_LAYOUT,
     )
