@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -284,6 +285,19 @@ def test_documents_are_stitched_across_blocks(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_waiting_workers_hold_no_encoded_words(spark, tokenizer_file):
+    docs = spark.range(16).selectExpr("id doc_id", "concat('meter ', id) text")
+    assert word_bpe.encode_documents(docs, tokenizer_file).where("n_tokens > 0").count() == 16
+
+    def held(frames):
+        encoders = sys.modules["kept_in_worker"].objects.values() if "kept_in_worker" in sys.modules else []
+        sizes = [len(e.known) + len(e.known_pieces) for e in encoders if type(e).__name__ == "WordBpe"]
+        for frame in frames:
+            yield frame.assign(id=max(sizes, default=-1))
+
+    assert {r.id for r in spark.range(0, 64, 1, 8).mapInPandas(held, "id long").collect()} <= {-1, 0}
+
+
 # pages
 
 SHELL = '<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body><nav><a href="/">Home {0}</a></nav><div class="cookie-notice">We use cookies</div><div class="{1}">{2}</div><aside>More {0}</aside><div id="comments"><p>Nice {0}</p></div><footer>&copy; site</footer></body></html>'

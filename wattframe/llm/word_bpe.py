@@ -88,6 +88,11 @@ class WordEncoder:
             for plan in plans
         ]
 
+    def forget_words(self) -> None:
+        """Free the words and pieces encoded so far; the vocabulary stays."""
+        self.known.clear()
+        self.known_pieces.clear()
+
 
 class WordBpe(WordEncoder):
     """A byte-level BPE vocabulary whose tokens may end in a word-end suffix, from a tokenizer's JSON."""
@@ -248,6 +253,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_column: str = "t
                 ids = encode_texts(texts, bpe.known_pieces, bpe.encode)
                 columns = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([bpe.decode(i) for i in ids], pa.string())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *(f.name for f in added)])
+        # The worker outlives the task and would hold the words while other steps need the memory.
+        bpe.forget_words()
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
