@@ -375,6 +375,47 @@ def test_trigram_counts_add_up_over_parts(spark, monkeypatch):
     assert counts == {b"\n\na": 3, b"\nab": 3, b"aba": 2, b"bab": 2, b"ab\n": 2, b"abc": 1, b"bc\n": 1, b"\n\n\n": 1}
 
 
+def test_known_word_pairs_lower_the_perplexity(spark):
+    # All made-up words start and end alike, so both orders have the same letters and the same byte trigrams.
+    words = [f"a{c}{d}a" for c in "bcdfg" for d in "bcdfg"]
+    texts = [*[" ".join(words)] * 3, " ".join(words[:1] + words[1:-1][::-1] + words[-1:]), "", None, "aBBa"]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.perplexity for r in quality.score_quality(docs, docs.where("doc_id < 2")).collect()}
+    assert found[0] == found[1] == found[2] < 0.95 * found[3]
+    assert found[4] == found[5]
+
+
+def test_own_word_pairs_are_not_known(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(quality, "HELD_PAIRS", 150)
+    monkeypatch.setattr(quality, "HELD_COUNTS", 150)
+    texts = [" ".join(prose(i, 80)) for i in range(11)] + ["x" * 90_000 + " y"]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 8")
+    found = {r.doc_id: r.perplexity for r in quality.score_quality(docs, trusted).collect()}
+
+    codes, table, average, n_words = quality.fit_spelling(trusted)
+    assert n_words == sum(len(t.split()) for t in texts[:8])
+
+    def surprise(text):
+        return float(np.concatenate([*quality.surprises(text.encode(), codes, table)]).sum(dtype=float))
+
+    pairs = [[*zip(t.lower().split(), t.lower().split()[1:], strict=False)] for t in texts]
+    spelling = {}
+    for text in texts[:8]:
+        words = text.split()
+        steps = np.cumsum([0, *np.concatenate([*quality.surprises((" ".join(words) + " ").encode(), codes, table)]).astype(float)])
+        at = np.cumsum([0, *(len(w) + 1 for w in words)])
+        for i, pair in enumerate(zip(words, words[1:], strict=False)):
+            key = tuple(w.lower() for w in pair)
+            spelling[key] = max(spelling.get(key, 0), steps[at[i + 2]] - steps[at[i]])
+    for i, text in enumerate(texts):
+        known = Counter(pair for j in range(8) if j != i for pair in pairs[j])
+        gain = sum(np.log((known[p] / n_words * np.exp(spelling.get(p, 0)) + 1) / 2) for p in pairs[i])
+        total = surprise(text) - gain / 2 + quality.PRIOR_BYTES * average
+        assert found[i] == pytest.approx(np.exp(total / (len(text.encode()) + quality.PRIOR_BYTES)), rel=1e-3)
+
+
 def test_quality_without_trusted_text_keeps_all(spark):
     docs = odd_documents(spark)
     assert quality.score_quality(docs, docs.limit(0)).where("kept").count() == docs.count()
