@@ -14,10 +14,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wattframe.llm import mixing, near_duplicates, page_text, personal_data, quality, token_counts, token_store, word_bpe
+from wattframe.llm import mixing, near_duplicates, page_text, personal_data, pieces, quality, token_counts, token_store, word_bpe
 
 WORDS = "solar wind grid meter load price heat pump cable plant storage tariff zone hour peak north river coast field tower".split()
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -285,6 +286,23 @@ def test_documents_are_stitched_across_blocks(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_texts_are_encoded_in_small_parts(monkeypatch):
+    monkeypatch.setattr(pieces, "BATCH_BYTES", 10)
+    monkeypatch.setattr(pieces, "KNOWN_PIECES", 4)
+    texts = ["the grid", None, "", "the meter", "é" * 30, "the load", "a b c d", "the"]
+    parts = [*pieces.text_groups(pa.RecordBatch.from_pydict({"text": texts}), "text")]
+    assert len(parts) > 3 and all(part.num_rows == len(found) for part, found in parts)
+    assert [t for _, found in parts for t in found] == [t or "" for t in texts]
+    nothing = pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})
+    assert sum(len(found) for _, found in pieces.text_groups(nothing, "text")) == 0
+
+    known, asked = {}, []
+    for _, found in parts:
+        encoded = pieces.encode_texts(found, known, lambda new: asked.extend(new) or [f"<{w}>".encode() for w in new])
+        assert encoded == ["".join(f"<{w}>" for w in t.split(" ")).encode() for t in found]
+    assert asked.count("the") <= 2
+
+
 def test_waiting_workers_hold_no_encoded_words(spark, tokenizer_file):
     docs = spark.range(16).selectExpr("id doc_id", "concat('meter ', id) text")
     assert word_bpe.encode_documents(docs, tokenizer_file).where("n_tokens > 0").count() == 16

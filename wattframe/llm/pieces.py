@@ -8,26 +8,27 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wattframe.workers import ship_by_value
 
 ship_by_value(__name__)
 
 KNOWN_PIECES = 600_000  # distinct pieces remembered before the rarer ones are forgotten
-BATCH_CHARS = 4_000_000  # text encoded at once
+BATCH_BYTES = 1_000_000  # text encoded at once
 
 
 def text_groups(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into parts of bounded text size; null texts become empty ones."""
-    texts = [text or "" for text in batch.column(column).to_pylist()]
-    start = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= BATCH_CHARS or i + 1 == len(texts):
-            yield batch.slice(start, i + 1 - start), texts[start : i + 1]
-            start, chars = i + 1, 0
+    group = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0)) // BATCH_BYTES
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(group)) + 1, len(group)]):
+        # Only this part's texts become Python objects.
+        part = batch.slice(start, end - start)
+        yield part, [text or "" for text in part.column(column).to_pylist()]
 
 
 def encode_texts(texts: list[str], known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
@@ -39,9 +40,9 @@ def encode_texts(texts: list[str], known: dict[str, bytes], encode: Callable[[li
         split = [text.replace("\n", " ").split(" ") for text in texts]
         distinct = set().union(*split)
         if len(known) > KNOWN_PIECES:
-            # Common pieces are in these texts too, so they stay.
-            for piece in known.keys() - distinct:
-                del known[piece]
+            # Common pieces came early, so the latest ones go.
+            while len(known) > KNOWN_PIECES // 2:
+                known.popitem()
         new = list(distinct.difference(known))
         known.update(zip(new, encode(new), strict=True))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]

@@ -255,6 +255,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_column: str = "t
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *(f.name for f in added)])
         # The worker outlives the task and would hold the words while other steps need the memory.
         bpe.forget_words()
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
